@@ -17,6 +17,7 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopflow.schemas import MESSAGE_COLUMNS, MESSAGES
 
@@ -52,7 +53,8 @@ def read_topic_storage(spark: SparkSession, location: str, topic: str | None = N
     Filtering on the topic directory prunes whole folders before any file is
     opened.
     """
-    schema = MESSAGES.add("topic_dir", "string").add("batch", "string")
+    schema = T.StructType(MESSAGES.fields + [T.StructField("topic_dir", T.StringType()),
+                                             T.StructField("batch", T.StringType())])
     df = spark.read.schema(schema).option("basePath", location).parquet(location)
     if topic is not None:
         df = df.where((F.col("topic_dir") == topic_dir(F.lit(topic))) & (F.col("topic") == topic))
