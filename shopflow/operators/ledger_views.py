@@ -95,8 +95,8 @@ def reply_routing(replies: DataFrame) -> DataFrame:
                           "ts", "seq", "step", "order_seq")
 
 
-def sale_feeds(sales: DataFrame) -> DataFrame:
-    """Fan each sale out to the three feed topics in their wire format."""
+def sale_feeds(sales: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Fan each sale out to the three feed topics in their wire format (plus `keep` columns)."""
     price, amount = money_text(F.col("unit_price")), money_text(F.col("amount"))
     priced = F.concat(F.col("item"), F.lit("$"), price)
     records = F.array(
@@ -104,8 +104,8 @@ def sale_feeds(sales: DataFrame) -> DataFrame:
         F.struct(F.lit(SALE_PRICE_TOPIC).alias("topic"), priced.alias("key"), priced.alias("value")),
         F.struct(F.lit(SALE_AMOUNT_TOPIC).alias("topic"), amount.alias("key"), F.col("item").alias("value")),
     )
-    return (sales.select("seq", "step", "ts", F.inline(records))
-            .select("seq", "step", "ts", "topic", "key", "value"))
+    return (sales.select("seq", "step", "ts", *keep, F.inline(records))
+            .select("seq", "step", "ts", "topic", "key", "value", *keep))
 
 
 def first_reply(replies: DataFrame, after=None) -> DataFrame:
