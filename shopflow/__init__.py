@@ -16,6 +16,14 @@ Layout:
 * ``streaming``  the same jobs as checkpointed streaming queries.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from shopflow.session import build_session, storage_root
 
+# Functions that run inside tasks (the ledger fold) are shipped with their
+# code, so executors need no installed copy of shopflow.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["build_session", "storage_root"]

@@ -3,9 +3,11 @@
 Topic storage is a parquet folder partitioned by a topic directory and by
 the batch that wrote the rows.  A batch is written with dynamic partition
 overwrite, so re-running a batch (a retry after a stop) replaces its own
-files instead of adding a second copy.  Very long topic names, such as a
-reply topic per customer, go to one of a fixed number of hash directories
-so that the folder count stays bounded.
+files instead of adding a second copy.  The shop's fixed topics each get a
+directory; the per-customer reply topics share one directory and every
+other topic another, so the folder count stays small however many
+customers there are.  Rows are sorted by topic within each file, so a read
+of one reply topic skips row groups by their topic statistics.
 
 Versioned tables keep each version in its own folder; readers take the
 newest complete one, and older versions stay readable.
@@ -19,16 +21,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopflow.schemas import MESSAGE_COLUMNS, MESSAGES
+from shopflow.schemas import (
+    MESSAGE_COLUMNS, MESSAGES, PURCHASES_TOPIC, REORDER_TOPIC, REPLY_TOPIC_PREFIX, SALE_AMOUNT_TOPIC,
+    SALE_COUNT_TOPIC, SALE_PRICE_TOPIC, SHIPMENTS_TOPIC, WINDOW_COUNT_TOPIC, WINDOW_PRICE_COUNT_TOPIC,
+)
 
-TOPIC_DIR_BUCKETS = 256
-_PLAIN_TOPIC = r"^[A-Za-z0-9._-]{1,64}$"
+# Topics that get a directory of their own.
+OWN_DIR_TOPICS = (PURCHASES_TOPIC, SHIPMENTS_TOPIC, REORDER_TOPIC, SALE_COUNT_TOPIC, SALE_PRICE_TOPIC,
+                  SALE_AMOUNT_TOPIC, WINDOW_COUNT_TOPIC, WINDOW_PRICE_COUNT_TOPIC)
+REPLIES_DIR = "replies"
+OTHER_DIR = "other"
 
 
 def topic_dir(topic: Column) -> Column:
-    """Directory of a topic: its own name when short and plain, else a hash bucket."""
-    return F.when(topic.rlike(_PLAIN_TOPIC), topic).otherwise(
-        F.concat(F.lit("bucket-"), F.pmod(F.xxhash64(topic), F.lit(TOPIC_DIR_BUCKETS)).cast("string")))
+    """Directory of a topic: its own for the fixed topics, else the replies or the other directory."""
+    return (F.when(topic.isin(*OWN_DIR_TOPICS), topic)
+            .when(topic.startswith(REPLY_TOPIC_PREFIX), F.lit(REPLIES_DIR))
+            .otherwise(F.lit(OTHER_DIR)))
 
 
 def append_topic_records(records: DataFrame, location: str, batch_id: str | int) -> None:
@@ -43,6 +52,7 @@ def append_topic_records(records: DataFrame, location: str, batch_id: str | int)
     (out.select(*MESSAGE_COLUMNS)
      .withColumn("topic_dir", topic_dir(F.col("topic")))
      .withColumn("batch", F.lit(batch))
+     .sortWithinPartitions("topic_dir", "topic", "seq")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("topic_dir", "batch").parquet(location))
 
