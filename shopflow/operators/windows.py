@@ -76,6 +76,18 @@ def window_count_feed(messages: DataFrame, size: str = WINDOW) -> DataFrame:
                             .alias("value")])))
 
 
+def window_count_records(updates: DataFrame) -> DataFrame:
+    """window_count_feed rows as message rows for the xmin and imax topics.
+
+    The window is not part of the record, as on the wire; its start is the
+    record time, and a hash of (topic, key, window start) is the seq, so a
+    rerun writes the same records.
+    """
+    return updates.select(F.xxhash64("topic", "key", "window_start").alias("seq"), "topic",
+                          F.lit(0).alias("topic_partition"), F.lit(None).cast("bigint").alias("topic_offset"),
+                          F.col("window_start").alias("ts"), F.col("key"), F.col("value"))
+
+
 def latest_ts(df: DataFrame) -> Column:
     """The greatest ts of `df`, as a one-row scalar for a later cross join."""
     return df.agg(F.max("ts").alias("_as_of"))

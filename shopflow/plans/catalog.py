@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopflow.operators import catalog as cat
 from shopflow.operators import ledger as led
 from shopflow.plans import inputs
+from shopflow.plans.outputs import run_folder, save_table
 
 
 def catalog_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,8 +49,13 @@ def markup_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def register_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New item names with their new ids, first shipment, opening price and stock."""
-    return cat.register_items(inputs.shipments(spark, tables_dir, unique=False), inputs.items(spark, tables_dir))
+    """New item names with their new ids, first shipment, opening price and stock.
+
+    The assignment is saved as a table, so a restarted job reads the ids it
+    already gave instead of numbering the names again.
+    """
+    registered = cat.register_items(inputs.shipments(spark, tables_dir, unique=False), inputs.items(spark, tables_dir))
+    return save_table(registered, f"{run_folder(spark, 'register_items')}/item_keys")
 
 
 def shipment_item_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:

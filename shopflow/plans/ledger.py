@@ -7,26 +7,35 @@ from pyspark.sql import DataFrame, SparkSession
 from shopflow.operators import catalog as cat
 from shopflow.operators import ledger as led
 from shopflow.operators import ledger_views as views
+from shopflow.operators import publishing as pub
 from shopflow.operators import reports as rep
 from shopflow.operators import windows as win
 from shopflow.plans import inputs
+from shopflow.plans.outputs import publish, run_folder, save_table
 
 
-def ledger_inputs(spark: SparkSession, tables_dir: str):
-    """(items, registered, ledger) for a folder of tables.
+def ledger_inputs(spark: SparkSession, tables_dir: str, folder: str | None = None):
+    """(items, registered, ledger) for a folder of tables, the last two written to storage.
 
+    The ids given to new item names are saved first (``item_keys``), so a
+    rerun or a later job reads the same ids, then the ledger table is
+    written once (``ledger``); every report, feed and snapshot derived from
+    it reads the stored table instead of folding the events again.
     Purchases and shipments are decoded without a de-duplication shuffle:
     the ledger's fold skips redelivered copies itself.
     """
+    folder = folder or run_folder(spark, "inventory_ledger")
     items = inputs.items(spark, tables_dir)
     shipments = inputs.shipments(spark, tables_dir, unique=False)
-    registered = cat.register_items(shipments, items)
-    ledger = led.inventory_ledger(inputs.purchases(spark, tables_dir, unique=False), shipments, items, registered)
+    registered = save_table(cat.register_items(shipments, items), f"{folder}/item_keys")
+    ledger = save_table(
+        led.inventory_ledger(inputs.purchases(spark, tables_dir, unique=False), shipments, items, registered),
+        f"{folder}/ledger")
     return items, registered, ledger
 
 
 def inventory_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every purchase and shipment applied to the per-item inventory, in order."""
+    """Every purchase and shipment applied to the per-item inventory, in order; the stored ledger table."""
     return ledger_inputs(spark, tables_dir)[2]
 
 
@@ -42,16 +51,27 @@ def released_backorders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.released_backorders(inventory_ledger(spark, tables_dir))
 
 
-def ledger_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.ledger_sales(inventory_ledger(spark, tables_dir))
 
 
+def ledger_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales table (immediate and released sales with amounts), written and read back."""
+    folder = run_folder(spark, "ledger_sales")
+    return save_table(views.ledger_sales(ledger_inputs(spark, tables_dir, folder)[2]), f"{folder}/sales")
+
+
 def ledger_reorders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return views.ledger_reorders(inventory_ledger(spark, tables_dir))
+    """The shop's automatic reorders, also published as reorder-topic records."""
+    folder = run_folder(spark, "ledger_reorders")
+    ledger = ledger_inputs(spark, tables_dir, folder)[2]
+    publish(pub.reorder_records(ledger), folder)
+    return views.ledger_reorders(ledger)
 
 
 def all_reorders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return views.all_reorders(inputs.owner_reorders(spark, tables_dir), ledger_reorders(spark, tables_dir))
+    automatic = views.ledger_reorders(inventory_ledger(spark, tables_dir))
+    return views.all_reorders(inputs.owner_reorders(spark, tables_dir), automatic)
 
 
 def avg_reorder_qty_all(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,11 +84,19 @@ def customer_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reply_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return views.reply_routing(customer_replies(spark, tables_dir))
+    """Each reply as a record of its customer's topic, also appended to those topics."""
+    folder = run_folder(spark, "reply_routing")
+    ledger = ledger_inputs(spark, tables_dir, folder)[2]
+    publish(pub.reply_records(ledger), folder)
+    return views.reply_routing(views.customer_replies(ledger))
 
 
 def sale_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return views.sale_feeds(ledger_sales(spark, tables_dir))
+    """Each sale fanned out to the three feed topics, also appended to those topics."""
+    folder = run_folder(spark, "sale_feeds")
+    ledger = ledger_inputs(spark, tables_dir, folder)[2]
+    publish(pub.feed_records(ledger), folder)
+    return views.sale_feeds(views.ledger_sales(ledger))
 
 
 def first_reply(spark: SparkSession, tables_dir: str, after=None) -> DataFrame:
@@ -82,20 +110,20 @@ def backorder_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ledger_total_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.ledger_total_sales(ledger_sales(spark, tables_dir))
+    return rep.ledger_total_sales(_sales(spark, tables_dir))
 
 
 def ledger_sales_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.ledger_sales_by_item(ledger_sales(spark, tables_dir))
+    return rep.ledger_sales_by_item(_sales(spark, tables_dir))
 
 
 def ledger_sales_by_item_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return win.ledger_sales_by_item_window(ledger_sales(spark, tables_dir))
+    return win.ledger_sales_by_item_window(_sales(spark, tables_dir))
 
 
 def ledger_financial_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report 5 from the rebuilt ledger's sales and all shipments."""
-    return rep.financial_summary(ledger_sales(spark, tables_dir), inputs.shipments(spark, tables_dir))
+    return rep.financial_summary(_sales(spark, tables_dir), inputs.shipments(spark, tables_dir))
 
 
 def items_upsert_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

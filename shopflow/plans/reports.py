@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopflow.operators import reports as rep
 from shopflow.operators import windows as win
 from shopflow.plans import inputs
+from shopflow.plans.outputs import publish, run_folder, save_table, save_text
 from shopflow.sources.topics import dedup_by_seq
 
 
@@ -62,8 +63,12 @@ def item_earnings_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def window_count_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windowed sale and price counts as xmin and imax records, appended to those topics."""
+    folder = run_folder(spark, "window_count_feed")
     raw = inputs.messages(spark, tables_dir, "feeds").select("seq", "ts", "topic", "key")
-    return win.window_count_feed(dedup_by_seq(raw))
+    updates = save_table(win.window_count_feed(dedup_by_seq(raw)), f"{folder}/updates")
+    publish(win.window_count_records(updates), folder)
+    return updates
 
 
 def retained_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,10 +96,11 @@ def top_item_retained(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All eight reports rendered as the lines the reporting service prints."""
+    """All eight reports rendered as the lines the reporting service prints, written as text."""
+    folder = run_folder(spark, "report_text_lines")
     feeds = inputs.sale_feeds(spark, tables_dir)
     as_of = inputs.feeds_ts(spark, tables_dir)
-    return rep.report_text_lines({
+    lines = save_table(rep.report_text_lines({
         1: rep.total_sales(feeds),
         2: rep.sales_by_item(feeds),
         3: rep.max_price_by_item(feeds),
@@ -103,4 +109,6 @@ def report_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
         6: win.sales_by_item_window(feeds),
         7: win.max_price_retained(win.max_price_window(feeds), as_of),
         8: win.top_item_retained(win.item_earnings_retained(win.item_earnings_window(feeds), as_of)),
-    })
+    }), f"{folder}/lines")
+    save_text(lines.orderBy("report", "line"), f"{folder}/text")
+    return lines
