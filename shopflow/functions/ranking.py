@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.session import storage_root
+
 
 def with_dense_position(df: DataFrame, order_by: list[str], name: str = "position") -> DataFrame:
     """Number rows 1, 2, ... in `order_by` order, computed in parallel.
@@ -14,8 +16,10 @@ def with_dense_position(df: DataFrame, order_by: list[str], name: str = "positio
     partition, and each partition's count is turned into a starting offset.
     Only one row per partition reaches the offset table, so broadcasting it
     is bounded by the partition count, not by the data.  The numbered rows are
-    checkpointed first, so both uses see one and the same partitioning.
+    checkpointed first (into the session's shared storage folder), so both
+    uses see one and the same partitioning.
     """
+    storage_root(df.sparkSession)
     numbered = (
         df.repartitionByRange(*order_by)
         .sortWithinPartitions(*order_by)

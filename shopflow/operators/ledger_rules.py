@@ -27,6 +27,95 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+_NEVER = float("inf")
+
+
+class WaitQueue:
+    """Waiting purchases in arrival order, with a fast search for the next one that fits.
+
+    A restock releases, oldest first, every waiting purchase whose quantity
+    fits the stock left.  A plain list would be scanned whole on every
+    restock, which is quadratic for a best-selling item whose queue only
+    grows.  Here quantities sit in a min segment tree over arrival
+    positions: "nothing fits" is one comparison with the root, and each
+    release is found by one descent, so a restock costs O(k log n) for k
+    releases.  Released slots are cleared, and the tree is rebuilt on the
+    live entries once they are outnumbered, so memory follows the open
+    queue.
+    """
+
+    def __init__(self, entries=()):
+        self._rebuild(list(entries))
+
+    def _rebuild(self, live, capacity: int = 1):
+        self._rows = live                        # (order_seq, ts, qty, customer), None once released
+        self._live = len(live)
+        cap = 1
+        while cap < max(len(live), capacity):
+            cap *= 2
+        self._cap = cap
+        self._tree = [_NEVER] * (2 * cap)
+        for i, row in enumerate(live):
+            self._tree[cap + i] = row[2]
+        for node in range(cap - 1, 0, -1):
+            self._tree[node] = min(self._tree[2 * node], self._tree[2 * node + 1])
+
+    def _set(self, i, qty):
+        node = self._cap + i
+        self._tree[node] = qty
+        node //= 2
+        while node:
+            self._tree[node] = min(self._tree[2 * node], self._tree[2 * node + 1])
+            node //= 2
+
+    def append(self, row) -> None:
+        if len(self._rows) == self._cap:
+            live = [r for r in self._rows if r is not None]
+            self._rebuild(live, capacity=2 * max(len(live), 1))
+        self._rows.append(row)
+        self._live += 1
+        self._set(len(self._rows) - 1, row[2])
+
+    def _first_fit(self, node, lo, hi, start, stock):
+        if hi <= start or self._tree[node] > stock:
+            return -1
+        if hi - lo == 1:
+            return lo
+        mid = (lo + hi) // 2
+        found = self._first_fit(2 * node, lo, mid, start, stock)
+        return found if found >= 0 else self._first_fit(2 * node + 1, mid, hi, start, stock)
+
+    def release_fitting(self, stock):
+        """Remove and yield, oldest first, each waiting row whose qty fits the stock left.
+
+        The caller lowers the stock by each yielded qty before asking for
+        the next; a row that did not fit never fits later in the same pass.
+        """
+        start = 0
+        while self._tree[1] <= stock:
+            i = self._first_fit(1, 0, self._cap, start, stock)
+            if i < 0:
+                break
+            row = self._rows[i]
+            self._rows[i] = None
+            self._live -= 1
+            self._set(i, _NEVER)
+            stock -= row[2]
+            start = i + 1
+            yield row
+        if self._live * 2 < len(self._rows):
+            self._rebuild([r for r in self._rows if r is not None])
+
+    def __iter__(self):
+        return (r for r in self._rows if r is not None)
+
+    def __len__(self):
+        return self._live
+
+    def __bool__(self):
+        return self._live > 0
+
+
 OPENING, PURCHASE, SHIPMENT = 0, 1, 2
 
 UNKNOWN, REJECTED, BACKORDERED, ACCEPTED = "unknown", "rejected", "backordered", "accepted"
@@ -42,7 +131,7 @@ class ItemState:
     stock: int | None = None
     stock_initial: int | None = None
     # Waiting purchases in arrival order: (order_seq, ts, qty, customer).
-    queue: list = field(default_factory=list)
+    queue: WaitQueue = field(default_factory=WaitQueue)
 
 
 @dataclass
@@ -79,15 +168,11 @@ class Rules:
         s.stock = None if s.stock is None else s.stock + qty
         s.price = price
         emit(seq, 0, ts, None, s.name, RESTOCKED, None, qty, s.price, s.stock, s.stock_initial, None)
-        if not s.queue or s.stock is None or s.stock < min(q[2] for q in s.queue):
+        if s.stock is None:
             return
-        waiting, step = [], 0
-        for order_seq, _ordered_ts, oqty, customer in s.queue:
-            if oqty <= s.stock:
-                s.stock -= oqty
-                step += 1
-                emit(seq, step, ts, order_seq, s.name, RELEASED, customer, oqty, s.price, s.stock,
-                     s.stock_initial, None)
-            else:
-                waiting.append((order_seq, _ordered_ts, oqty, customer))
-        s.queue = waiting
+        step = 0
+        for order_seq, _ordered_ts, oqty, customer in s.queue.release_fitting(s.stock):
+            s.stock -= oqty
+            step += 1
+            emit(seq, step, ts, order_seq, s.name, RELEASED, customer, oqty, s.price, s.stock,
+                 s.stock_initial, None)
