@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.text import money_text
 from shopflow.schemas import (
-    MONEY, REPLY_TOPIC_PREFIX, SALE_AMOUNT_TOPIC, SALE_COUNT_TOPIC, SALE_PRICE_TOPIC,
+    MONEY, MONEY_SUM, REPLY_TOPIC_PREFIX, SALE_AMOUNT_TOPIC, SALE_COUNT_TOPIC, SALE_PRICE_TOPIC,
 )
 
 SALE_OUTCOMES = ("accepted", "released")
@@ -156,3 +156,55 @@ def stock_reconciliation(items: DataFrame, ledger: DataFrame, upserted: DataFram
                    "final_stock",
                    F.coalesce("waiting_units", F.lit(0)).cast("bigint").alias("waiting_units")))
     return out.withColumn("balanced", (F.col("opening_stock") + F.col("shipped") - F.col("sold")) == F.col("final_stock"))
+
+
+def backorder_wait_by_item(released: DataFrame, still_open: DataFrame) -> DataFrame:
+    """Per item: backorders released and how long they waited, and what still waits.
+
+    `released` is released_backorders rows, `still_open` open_backorders rows.
+    Waits are in seconds from the purchase to the releasing shipment.  Both
+    sides are aggregated per item before the join, so the join has one row
+    per item on each side.
+    """
+    wait = (F.unix_micros("released_ts") - F.unix_micros("ordered_ts")) / F.lit(1_000_000)
+    done = released.groupBy("item_id").agg(
+        F.first("item", ignorenulls=True).alias("item_r"),
+        F.count(F.lit(1)).alias("n_released"),
+        F.sum("qty").alias("units_released"),
+        F.round(F.avg(wait), 3).alias("avg_wait_s"),
+        F.max(wait).alias("max_wait_s"))
+    waiting = still_open.groupBy("item_id").agg(
+        F.first("item", ignorenulls=True).alias("item_o"),
+        F.count(F.lit(1)).alias("n_waiting"),
+        F.sum("qty").alias("units_waiting"))
+    return (done.join(waiting, "item_id", "full")
+            .select("item_id", F.coalesce("item_r", "item_o").alias("item"),
+                    F.coalesce("n_released", F.lit(0)).alias("n_released"),
+                    F.coalesce("units_released", F.lit(0)).cast("bigint").alias("units_released"),
+                    "avg_wait_s", "max_wait_s",
+                    F.coalesce("n_waiting", F.lit(0)).alias("n_waiting"),
+                    F.coalesce("units_waiting", F.lit(0)).cast("bigint").alias("units_waiting")))
+
+
+def customer_outcomes(ledger: DataFrame) -> DataFrame:
+    """Per customer: purchases by first outcome, later releases, and money spent.
+
+    One aggregate over the purchase rows of the ledger.  A customer id is a
+    free-text field, and a few customers send a large share of purchases;
+    partial aggregation keeps that to one row per customer and map task.
+    """
+    outcome = F.col("outcome")
+
+    def count_of(*names):
+        return F.count(F.when(outcome.isin(*names), True))
+
+    spent = F.when(outcome.isin(*SALE_OUTCOMES), F.col("unit_price") * F.col("qty"))
+    return (ledger.where(outcome.isin("accepted", "rejected", "unknown", "backordered", "released"))
+            .groupBy("customer")
+            .agg(count_of("accepted", "rejected", "unknown", "backordered").alias("n_purchases"),
+                 count_of("accepted").alias("n_accepted"),
+                 count_of("rejected").alias("n_rejected"),
+                 count_of("unknown").alias("n_unknown"),
+                 count_of("backordered").alias("n_backordered"),
+                 count_of("released").alias("n_released"),
+                 F.coalesce(F.sum(spent), F.lit(0)).cast(MONEY_SUM).alias("spent")))

@@ -136,3 +136,14 @@ def stock_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     items, registered, ledger = ledger_inputs(spark, tables_dir)
     upserted = views.items_upsert(items, registered, ledger)
     return views.stock_reconciliation(items, ledger, upserted, views.open_backorders(ledger))
+
+
+def backorder_wait_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item: released backorders with their mean and longest wait, and what still waits."""
+    ledger = inventory_ledger(spark, tables_dir)
+    return views.backorder_wait_by_item(views.released_backorders(ledger), views.open_backorders(ledger))
+
+
+def customer_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: purchases by outcome, later releases and money spent."""
+    return views.customer_outcomes(inventory_ledger(spark, tables_dir))

@@ -162,3 +162,14 @@ def test_golden_reports(spark, tables):
                                                     (4, "prod B", D("2.6"))]
     top = win.top_item_retained(win.item_earnings_retained(earnings, as_of)).first()
     assert (top["item"], top["value"]) == ("prod A", D("54.6"))
+
+
+def test_customer_outcomes_and_backorder_waits_on_golden(spark, tables):
+    folder = tables(**GOLDEN)
+    got = rows(L.customer_outcomes(spark, folder), "customer", "n_purchases", "n_accepted", "n_rejected",
+               "n_unknown", "n_backordered", "n_released", "spent")
+    assert got == [("c1", 3, 2, 0, 0, 1, 1, D("288.6")), ("c2", 5, 3, 1, 1, 0, 0, D("56.55")),
+                   ("c3", 1, 0, 0, 0, 1, 0, D("0"))]
+    waits = rows(L.backorder_wait_by_item(spark, folder), "item_id", "item", "n_released", "units_released",
+                 "avg_wait_s", "max_wait_s", "n_waiting", "units_waiting")
+    assert waits == [(1, "prod A", 1, 6, 70.0, 70.0, 0, 0), (2, "prod B", 0, 0, None, None, 1, 13)]
