@@ -24,7 +24,7 @@ from shopflow.functions.text import (
     field, fields, is_long_text, is_money_text, long_from_text, money_from_text, money_text,
 )
 from shopflow.schemas import (
-    MESSAGE_COLUMNS, PURCHASES_TOPIC, REORDER_TOPIC, SALE_AMOUNT_TOPIC, SALE_COUNT_TOPIC,
+    MESSAGE_COLUMNS, MONEY, PURCHASES_TOPIC, REORDER_TOPIC, SALE_AMOUNT_TOPIC, SALE_COUNT_TOPIC,
     SALE_PRICE_TOPIC, SHIPMENTS_TOPIC,
 )
 
@@ -72,38 +72,58 @@ def reorder_reason(value: Column) -> Column:
     return _reason(value, 2, [item, qty], [is_long_text(qty)], None)
 
 
+# Whole-record shapes of well-formed records: the fields that must be
+# integers or unsigned numbers, and non-empty text without `$` elsewhere.
+# A record of that shape is valid when its numbers also fit their types
+# (and, for purchases and shipments, the quantity is above zero); this is
+# the same test as a null reason below, made with one regular expression
+# and one split per record instead of one per field.
+_INT = "-?[0-9]+"
+_NUM = "[0-9]+(?:[.][0-9]+)?(?:[eE][-+]?[0-9]+)?"
+_TEXT = "[^$]+"
+PURCHASE_SHAPE = f"^{_INT}[$]{_NUM}[$]{_INT}[$]{_TEXT}$"
+SHIPMENT_SHAPE = f"^{_TEXT}[$]{_INT}[$]{_NUM}$"
+REORDER_SHAPE = f"^{_TEXT}[$]{_INT}$"
+
+
+def _shaped(messages: DataFrame, shape: str) -> DataFrame:
+    """Records whose value has the given shape, with the value split once into `_p`."""
+    return (messages.where(F.col("value").rlike(shape))
+            .select("seq", "ts", fields(F.col("value")).alias("_p")))
+
+
 def decode_purchases(messages: DataFrame) -> DataFrame:
     """Purchase records -> seq, ts, item_id, offered_price, qty, customer."""
-    value = F.col("value")
-    item_id, price, qty, customer = _purchase_parts(value)
-    return (messages.where(purchase_reason(value).isNull())
-            .select("seq", "ts",
-                    long_from_text(item_id).alias("item_id"),
-                    money_from_text(price).alias("offered_price"),
-                    long_from_text(qty).alias("qty"),
-                    customer.alias("customer")))
+    p = F.col("_p")
+    typed = _shaped(messages, PURCHASE_SHAPE).select(
+        "seq", "ts",
+        field(p, 0).try_cast("bigint").alias("item_id"),
+        field(p, 1).try_cast(MONEY).alias("offered_price"),
+        field(p, 2).try_cast("bigint").alias("qty"),
+        field(p, 3).alias("customer"))
+    return typed.where(F.col("item_id").isNotNull() & F.col("offered_price").isNotNull() & (F.col("qty") > 0))
 
 
 def decode_shipments(messages: DataFrame) -> DataFrame:
     """Shipment records -> seq, ts, item, qty, unit_cost."""
-    value = F.col("value")
-    parts = fields(value)
-    return (messages.where(shipment_reason(value).isNull())
-            .select("seq", "ts",
-                    field(parts, 0).alias("item"),
-                    long_from_text(field(parts, 1)).alias("qty"),
-                    money_from_text(field(parts, 2)).alias("unit_cost")))
+    p = F.col("_p")
+    typed = _shaped(messages, SHIPMENT_SHAPE).select(
+        "seq", "ts",
+        field(p, 0).alias("item"),
+        field(p, 1).try_cast("bigint").alias("qty"),
+        field(p, 2).try_cast(MONEY).alias("unit_cost"))
+    return typed.where(F.col("unit_cost").isNotNull() & (F.col("qty") > 0))
 
 
 def decode_reorders(messages: DataFrame) -> DataFrame:
     """Owner reorder records -> seq, ts, item, qty, reason (null: the owner's own)."""
-    value = F.col("value")
-    parts = fields(value)
-    return (messages.where(reorder_reason(value).isNull())
-            .select("seq", "ts",
-                    field(parts, 0).alias("item"),
-                    long_from_text(field(parts, 1)).alias("qty"),
-                    F.lit(None).cast("string").alias("reason")))
+    p = F.col("_p")
+    typed = _shaped(messages, REORDER_SHAPE).select(
+        "seq", "ts",
+        field(p, 0).alias("item"),
+        field(p, 1).try_cast("bigint").alias("qty"),
+        F.lit(None).cast("string").alias("reason"))
+    return typed.where(F.col("qty").isNotNull())
 
 
 def decode_sale_feeds(messages: DataFrame) -> DataFrame:
@@ -134,13 +154,35 @@ def decode_sale_feeds(messages: DataFrame) -> DataFrame:
                     F.when(topic == SALE_AMOUNT_TOPIC, money_from_text(key)).alias("amount")))
 
 
+def _well_formed(topic: Column, value: Column) -> Column:
+    """The decoders' validity test as one expression (the shape, then the numbers)."""
+    parts = fields(value)
+
+    def fits(i, to):
+        return field(parts, i).try_cast(to).isNotNull()
+
+    def positive(i):
+        return field(parts, i).try_cast("bigint") > 0
+
+    return (F.when(topic == PURCHASES_TOPIC,
+                   value.rlike(PURCHASE_SHAPE) & fits(0, "bigint") & fits(1, MONEY) & positive(2))
+            .when(topic == SHIPMENTS_TOPIC, value.rlike(SHIPMENT_SHAPE) & positive(1) & fits(2, MONEY))
+            .when(topic == REORDER_TOPIC, value.rlike(REORDER_SHAPE) & fits(1, "bigint")))
+
+
 def malformed_messages(messages: DataFrame) -> DataFrame:
-    """Purchase, shipment and reorder records that fail to decode, with a reason."""
+    """Purchase, shipment and reorder records that fail to decode, with a reason.
+
+    Most records are well formed; the one-pass validity test sets those
+    aside first, and the field-by-field reason is worked out only for the
+    rest.
+    """
     value, topic = F.col("value"), F.col("topic")
     reason = (F.when(topic == PURCHASES_TOPIC, purchase_reason(value))
               .when(topic == SHIPMENTS_TOPIC, shipment_reason(value))
               .when(topic == REORDER_TOPIC, reorder_reason(value)))
     return (messages.where(topic.isin(PURCHASES_TOPIC, SHIPMENTS_TOPIC, REORDER_TOPIC))
+            .where(~F.coalesce(_well_formed(topic, value), F.lit(False)))
             .withColumn("reason", reason)
             .where(F.col("reason").isNotNull())
             .select(*MESSAGE_COLUMNS, "reason"))
