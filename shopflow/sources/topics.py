@@ -65,7 +65,12 @@ def _is_dir(path: str) -> bool:
 def dedup_by_seq(df: DataFrame) -> DataFrame:
     """One row per seq.  Redelivered records are identical rows with one seq.
 
-    Partial aggregation drops copies within a map partition; the shuffle on
-    seq spreads evenly whatever the key skew of the payload.
+    Because copies are identical, and every decoded row is a function of its
+    record alone, dropping equal rows keeps exactly one row per seq.  That
+    is a hash aggregate on the whole row (partial aggregation drops copies
+    within a map partition first), where keeping one row per seq key would
+    need a sort-based aggregate to carry the string columns.  The shuffle
+    hashes the whole row, seq included, so it spreads evenly whatever the
+    key skew of the payload.
     """
-    return df.dropDuplicates(["seq"])
+    return df.distinct()
