@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopflow.schemas import ITEMS_STORED, SUPPLIER_QUOTES
 
@@ -16,14 +17,15 @@ def read_items_jdbc(spark: SparkSession, url: str, table: str = "items",
                     num_partitions: int = 8, properties: dict | None = None) -> DataFrame:
     """The item table from a relational store, read in parallel id ranges.
 
-    The id bounds come from the store itself (one scalar query), so every
-    partition reads a slice of ids and filters reach the database.
+    The id bounds come from the store itself: MIN and MAX are pushed down to
+    the database (Spark writes the SQL in the store's dialect), so only one
+    row comes back.  Every partition then reads a slice of ids, and filters
+    reach the database.
     """
     props = dict(properties or {})
     bounds = (
-        spark.read.format("jdbc").options(url=url, **props)
-        .option("query", f"SELECT MIN(item_id) AS lo, MAX(item_id) AS hi FROM {table}")
-        .load().first()
+        spark.read.format("jdbc").options(url=url, dbtable=table, pushDownAggregate="true", **props).load()
+        .agg(F.min("item_id").alias("lo"), F.max("item_id").alias("hi")).first()
     )
     reader = spark.read.format("jdbc").options(url=url, dbtable=table, **props)
     if bounds is not None and bounds[0] is not None and bounds[1] > bounds[0]:
