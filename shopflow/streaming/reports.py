@@ -105,7 +105,8 @@ def _partials(batch: DataFrame) -> dict[str, DataFrame]:
         "sales_window": win.sales_by_item_window(feeds),
         "prices_window": win.max_price_window(feeds),
         "earnings_window": win.item_earnings_window(feeds),
-        "latest": batch.agg(F.max("ts").alias("ts")),
+        # Retained windows count back from the latest sale-feed record, as in batch.
+        "latest": batch.where(topic.isin("my-reply-topic", "max-topic", "profit-topic")).agg(F.max("ts").alias("ts")),
     }
 
 

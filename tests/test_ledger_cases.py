@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -173,3 +174,17 @@ def test_customer_outcomes_and_backorder_waits_on_golden(spark, tables):
     waits = rows(L.backorder_wait_by_item(spark, folder), "item_id", "item", "n_released", "units_released",
                  "avg_wait_s", "max_wait_s", "n_waiting", "units_waiting")
     assert waits == [(1, "prod A", 1, 6, 70.0, 70.0, 0, 0), (2, "prod B", 0, 0, None, None, 1, 13)]
+
+
+def test_ledger_does_not_depend_on_partitioning(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    cols = ("seq", "step", "item_id", "outcome", "unit_price", "stock_after", "reorder_qty", "order_seq")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(rows(L.inventory_ledger(spark, folder), *cols))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1] and len(results[0]) > 0

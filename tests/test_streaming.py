@@ -112,3 +112,10 @@ def test_windowed_stream_counts_late_sales_within_retention(spark, tmp_path):
     table = stream_reports.windowed_sales_stream(spark, live, out, retention="10 minutes")
     got = [(w.hour, w.minute, n) for w, _, n in rows(table, "window_start", "item", "n_sales")]
     assert got == [(0, 0, 1), (0, 54, 1), (1, 0, 1)]
+
+
+def test_reporting_service_prints_what_batch_reports_print(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    streamed = S.reporting_service(spark, folder)
+    batch = R.report_text_lines(spark, folder)
+    assert rows(streamed, "report", "line") == rows(batch, "report", "line")
