@@ -118,7 +118,7 @@ def retained_windows(windowed_sales: DataFrame, as_of, retention: str = RETENTIO
 
 
 def max_price_retained(max_prices: DataFrame, as_of, retention: str = RETENTION) -> DataFrame:
-    """Report 7 as originally printed: each item's highest price over retained windows merged."""
+    """Report 7 in merged form: each item's highest price over all retained windows together."""
     return retained(max_prices, as_of, retention).groupBy("item").agg(F.max("max_price").alias("max_price"))
 
 
@@ -154,7 +154,7 @@ def top_item(earnings: DataFrame, by: str = "price_sum") -> DataFrame:
 
 
 def top_item_retained(earnings_retained: DataFrame, by: str = "price_sum") -> DataFrame:
-    """Report 8 as originally printed: the single top item over all retained windows."""
+    """Report 8 in merged form: the single top item over all retained windows together."""
     return (earnings_retained.agg(_best(by).alias("b"))
             .where(F.col("b").isNotNull())
             .select(F.col("b.item").alias("item"), F.col("b.value").cast(MONEY_SUM).alias("value")))
