@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 
@@ -10,8 +11,9 @@ from shopflow.operators import ledger_views as views
 from shopflow.plans import inputs
 from shopflow.plans import ledger as L
 from shopflow.plans import reports as R
+from shopflow.plans import shop
 from shopflow.plans import streams as S
-from shopflow.sources.sinks import append_topic_records, read_topic_storage
+from shopflow.sources.sinks import append_topic_records, read_latest_version, read_topic_storage
 from shopflow.streaming import ledger as stream_ledger
 from shopflow.streaming import reports as stream_reports
 from tests.conftest import GOLDEN, rows, write_tables
@@ -119,3 +121,16 @@ def test_reporting_service_prints_what_batch_reports_print(spark):
     streamed = S.reporting_service(spark, folder)
     batch = R.report_text_lines(spark, folder)
     assert rows(streamed, "report", "line") == rows(batch, "report", "line")
+
+
+def test_shop_order_stream_keeps_the_item_table_current(spark, tables, tmp_path):
+    folder = tables(**GOLDEN)
+    out = str(tmp_path / "run")
+    streamed = shop.run_shop_order_stream(spark, f"{folder}/purchase_msgs.parquet",
+                                          f"{folder}/shipment_msgs.parquet", inputs.items(spark, folder), out)
+    assert rows(streamed, *LEDGER_COLS) == rows(L.inventory_ledger(spark, folder), *LEDGER_COLS)
+    items = read_latest_version(spark, f"{out}/items")
+    assert rows(items, "item_id", "item", "price", "stock", "stock_initial") == [
+        (1, "prod A", Decimal("15.6"), 14, 20), (2, "prod B", Decimal("2.6"), 0, 8)]
+    replies = rows(read_topic_storage(spark, f"{out}/topics", "my-reply-topic-c3"), "value")
+    assert replies == []
