@@ -68,7 +68,9 @@ def read_topic_storage(spark: SparkSession, location: str, topic: str | None = N
     df = spark.read.schema(schema).option("basePath", location).parquet(location)
     if topic is not None:
         df = df.where((F.col("topic_dir") == topic_dir(F.lit(topic))) & (F.col("topic") == topic))
-    return df.select(*MESSAGE_COLUMNS).dropDuplicates(["seq"])
+    # Stored copies of a record are identical rows, so dropping equal rows
+    # leaves one per seq.
+    return df.select(*MESSAGE_COLUMNS).distinct()
 
 
 def _fs(spark: SparkSession, location: str):
