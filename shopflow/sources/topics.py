@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.schemas import MESSAGE_COLUMNS, MESSAGES
@@ -24,6 +24,41 @@ TOPIC_TABLES = {
 }
 
 
+# Topic numbers in record ids: seq = number << 56 | partition << 40 | offset.
+TOPIC_NUMBERS = {
+    "purchases-topic": 1,
+    "shipments-topic": 2,
+    "reorder-topic": 3,
+    "my-reply-topic": 4,
+    "max-topic": 5,
+    "profit-topic": 6,
+}
+
+
+def record_seq(topic: Column, partition: Column, offset: Column) -> Column:
+    """The record id of a topic record: topic number, partition and offset packed in 64 bits."""
+    number = F.lit(None).cast("bigint")
+    for name, n in TOPIC_NUMBERS.items():
+        number = F.when(topic == name, F.lit(n).cast("bigint")).otherwise(number)
+    return (F.shiftleft(number, 56) + F.shiftleft(partition.cast("bigint"), 40) + offset.cast("bigint")).alias("seq")
+
+
+def read_kafka_topics(spark: SparkSession, bootstrap_servers: str, topics: list[str], streaming: bool = True,
+                      options: dict[str, str] | None = None) -> DataFrame:
+    """Topic records straight from Kafka, as message rows (needs the Spark Kafka connector).
+
+    Kafka's own columns map onto the message schema; the record id is built
+    from topic, partition and offset, so a redelivered record keeps its id.
+    """
+    reader = spark.readStream if streaming else spark.read
+    raw = (reader.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+           .option("subscribe", ",".join(topics)).options(**(options or {})).load())
+    return raw.select(record_seq(F.col("topic"), F.col("partition"), F.col("offset")),
+                      "topic", F.col("partition").alias("topic_partition"), F.col("offset").alias("topic_offset"),
+                      F.col("timestamp").alias("ts"), F.col("key").cast("string").alias("key"),
+                      F.col("value").cast("string").alias("value"))
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 

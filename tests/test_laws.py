@@ -106,3 +106,10 @@ def test_items_upsert_reruns_to_the_same_table(spark, folder):
     cols = ("item_id", "item", "price", "stock", "stock_initial")
     assert rows(first, *cols) == rows(second, *cols)
     assert first.count() == first.select("item_id").distinct().count()
+
+
+def test_record_ids_pack_topic_partition_and_offset(spark, folder):
+    from shopflow.sources.topics import record_seq
+    raw = inputs.messages(spark, folder, *TOPIC_TABLES)
+    rebuilt = raw.where(record_seq(F.col("topic"), F.col("topic_partition"), F.col("topic_offset")) != F.col("seq"))
+    assert raw.count() > 0 and rebuilt.count() == 0
