@@ -16,7 +16,7 @@ from shopflow.plans import streams as S
 from shopflow.sources.sinks import append_topic_records, read_latest_version, read_topic_storage
 from shopflow.streaming import ledger as stream_ledger
 from shopflow.streaming import reports as stream_reports
-from tests.conftest import GOLDEN, rows, write_tables
+from tests.conftest import GOLDEN, T0, rows, write_tables
 
 LEDGER_COLS = ("seq", "step", "item_id", "outcome", "unit_price", "stock_after", "reorder_qty", "order_seq")
 
@@ -134,3 +134,24 @@ def test_shop_order_stream_keeps_the_item_table_current(spark, tables, tmp_path)
         (1, "prod A", Decimal("15.6"), 14, 20), (2, "prod B", Decimal("2.6"), 0, 8)]
     replies = rows(read_topic_storage(spark, f"{out}/topics", "my-reply-topic-c3"), "value")
     assert replies == []
+
+
+def test_supplier_ships_each_reorder_once_across_a_restart(spark, tmp_path):
+    from shopflow.operators import catalog as cat
+    full = write_tables(str(_mk(tmp_path / "full")),
+                        reorders=[(1, 1, "prod A$5"), (2, 2, "prod B$-3"), (3, 3, "prod A$2"), (3, 3, "prod A$2"),
+                                  (4, 4, "prod C$1"), (5, 5, "prod A$x")],
+                        quotes=[(1, "SUP-1", "prod A", 2.0, T0), (2, "SUP-2", "prod B", 1.0, T0)])
+    live = str(_mk(tmp_path / "live"))
+    rest = _split(full, live, "reorder_msgs", 2)
+    quotes = inputs.quotes(spark, full)
+    out = str(tmp_path / "run")
+    first = shop.run_supplier_fulfilment(spark, f"{live}/reorder_msgs", quotes, out)
+    assert rows(first, "seq", "qty", "value") == [(1, 5, "prod A$5$2.0")]
+    pq.write_table(rest, f"{live}/reorder_msgs/part-1.parquet")
+    shipped = shop.run_supplier_fulfilment(spark, f"{live}/reorder_msgs", quotes, out)
+    assert rows(shipped, "seq", "qty", "value") == [(1, 5, "prod A$5$2.0"), (3, 2, "prod A$2$2.0")]
+    want = cat.price_reorders(inputs.owner_reorders(spark, full), quotes)
+    assert rows(shipped, "seq", "unit_cost") == rows(want, "seq", "unit_cost")
+    published = rows(read_topic_storage(spark, f"{out}/topics", "shipments-topic"), "seq", "value")
+    assert published == [(1, "prod A$5$2.0"), (3, "prod A$2$2.0")]
