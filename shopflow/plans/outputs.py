@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.session import job_folder
-from shopflow.sources.sinks import append_topic_records
+from shopflow.sources.sinks import append_topic_records, save_table
+
+__all__ = ["publish", "run_folder", "save_table", "save_text"]
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
@@ -19,12 +21,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return job_folder(spark, job)
 
 
-def save_table(df: DataFrame, path: str) -> DataFrame:
-    """Write `df` as a parquet table at `path` (replacing a retry's files) and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def save_text(lines: DataFrame, path: str, column: str = "line") -> None:
     """Write one text line per row (the text sink of rendered reports)."""
     lines.select(column).write.mode("overwrite").text(path)

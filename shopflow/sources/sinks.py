@@ -57,6 +57,12 @@ def append_topic_records(records: DataFrame, location: str, batch_id: str | int)
      .partitionBy("topic_dir", "batch").parquet(location))
 
 
+def save_table(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` as a parquet table at `path` (a retry replaces its files) and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_topic_storage(spark: SparkSession, location: str, topic: str | None = None) -> DataFrame:
     """Read topic storage back: one row per distinct seq, optionally one topic only.
 

@@ -23,7 +23,9 @@ from shopflow.operators import reports as rep
 from shopflow.operators import windows as win
 from shopflow.operators import wire
 from shopflow.schemas import MONEY_SUM
-from shopflow.sources.sinks import read_latest_version, table_versions, write_versioned
+from shopflow.sources.sinks import (
+    append_topic_records, read_latest_version, save_table, table_versions, write_versioned,
+)
 from shopflow.sources.topics import stream_topic_table
 from shopflow.streaming.live_table import snapshot, upserter
 from shopflow.streaming.runner import run_available
@@ -147,3 +149,34 @@ def render_reports(spark: SparkSession, folder: str) -> DataFrame:
         7: win.max_price_retained(t["prices_window"], as_of),
         8: win.top_item_retained(win.item_earnings_retained(t["earnings_window"], as_of)),
     })
+
+
+def window_count_feed_stream(spark: SparkSession, feed_path: str, folder: str,
+                             retention: str = win.RETENTION, size: str = win.WINDOW) -> DataFrame:
+    """Windowed sale and price counts, published as update records to the xmin and imax topics.
+
+    An update-mode aggregate per (window, topic, key), with a watermark of
+    the retention so that a window's state is dropped once it can no longer
+    change.  Every micro-batch appends the counts it changed as
+    ``key-->count`` records; the record offset is the batch id, so the last
+    record per window and key is the current count.  Returns that current
+    count per window and key.
+    """
+    raw = (stream_topic_table(spark, feed_path).withWatermark("ts", retention)
+           .dropDuplicatesWithinWatermark(["seq"]))
+    counts = win.window_count_feed(raw.select("seq", "ts", "topic", "key"), size)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        records = batch.select(
+            F.xxhash64("topic", "key", "window_start", F.lit(batch_id)).alias("seq"), "topic",
+            F.lit(0).alias("topic_partition"), F.lit(batch_id).cast("bigint").alias("topic_offset"),
+            F.col("window_start").alias("ts"), "key", "value", "window_end")
+        stored = save_table(records, f"{folder}/updates/batch={batch_id}")
+        append_topic_records(stored.drop("window_end"), f"{folder}/topics", batch_id)
+
+    run_available(counts, f"{folder}/checkpoint", sink)
+    updates = spark.read.parquet(f"{folder}/updates")
+    last = F.max_by(F.struct("window_end", "value"), "topic_offset")
+    return (updates.groupBy(F.col("ts").alias("window_start"), "topic", "key").agg(last.alias("u"))
+            .select("window_start", F.col("u.window_end").alias("window_end"), "topic", "key",
+                    F.col("u.value").alias("value")))

@@ -155,3 +155,24 @@ def test_supplier_ships_each_reorder_once_across_a_restart(spark, tmp_path):
     assert rows(shipped, "seq", "unit_cost") == rows(want, "seq", "unit_cost")
     published = rows(read_topic_storage(spark, f"{out}/topics", "shipments-topic"), "seq", "value")
     assert published == [(1, "prod A$5$2.0"), (3, "prod A$2$2.0")]
+
+
+def test_window_count_stream_ends_at_the_batch_counts(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    cols = ("window_start", "window_end", "topic", "key", "value")
+    assert rows(S.window_count_feed_stream(spark, folder), *cols) == rows(R.window_count_feed(spark, folder), *cols)
+
+
+def test_window_count_stream_publishes_each_update(spark, tmp_path):
+    # Made-up sale-count records for one window, arriving in two batches.
+    live = str(_mk(tmp_path / "feed"))
+    write_tables(str(_mk(tmp_path / "a")), feeds=[sale(1, 10), sale(2, 20)])
+    pq.write_table(pq.read_table(f"{tmp_path}/a/feed_msgs.parquet"), f"{live}/part-0.parquet")
+    out = str(tmp_path / "run")
+    stream_reports.window_count_feed_stream(spark, live, out)
+    write_tables(str(_mk(tmp_path / "b")), feeds=[sale(3, 30), sale(2, 20)])
+    pq.write_table(pq.read_table(f"{tmp_path}/b/feed_msgs.parquet"), f"{live}/part-1.parquet")
+    current = stream_reports.window_count_feed_stream(spark, live, out)
+    assert rows(current, "topic", "key", "value") == [("xmin", "prod A", "prod A-->3")]
+    published = rows(read_topic_storage(spark, f"{out}/topics", "xmin"), "topic_offset", "value")
+    assert [v for _, v in published] == ["prod A-->2", "prod A-->3"]
