@@ -27,7 +27,15 @@ from shopflow.sources.sinks import (
     append_topic_records, read_latest_version, save_table, table_versions, write_versioned,
 )
 from shopflow.sources.topics import stream_topic_table
-from shopflow.streaming.live_table import snapshot, upserter
+from shopflow.streaming.live_table import snapshot, upserter, windowed_snapshot, windowed_upserter
+
+_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}
+
+
+def interval_seconds(text: str) -> int:
+    """Seconds in an interval written as '<n> <unit>' ('10 minutes', '1 day')."""
+    number, unit = text.split()
+    return int(number) * _SECONDS[unit.lower().rstrip("s")]
 from shopflow.streaming.runner import run_available
 
 
@@ -76,8 +84,10 @@ def windowed_sales_stream(spark: SparkSession, feed_path: str, folder: str,
     counts = (wire.decode_sale_feeds(raw).where(F.col("feed") == "my-reply-topic")
               .groupBy(F.window("ts", size).alias("w"), "item").agg(F.count(F.lit(1)).alias("n_sales"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "item", "n_sales"))
-    run_available(counts, f"{folder}/checkpoint", upserter(f"{folder}/table", ["window_start", "item"]))
-    return snapshot(spark, f"{folder}/table")
+    sink = windowed_upserter(f"{folder}/table", ["window_start", "item"], interval_seconds(retention),
+                             interval_seconds(size))
+    run_available(counts, f"{folder}/checkpoint", sink)
+    return windowed_snapshot(spark, f"{folder}/table")
 
 
 # Partial aggregates per report: (grouping keys, {column: merge function}).

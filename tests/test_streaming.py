@@ -96,6 +96,8 @@ def test_live_reports_equal_batch_reports(spark):
     assert money == R.financial_summary(spark, folder).first()
     counts = rows(S.topic_key_counts_stream(spark, folder), "topic", "key", "n")
     assert counts == rows(R.topic_key_counts(spark, folder), "topic", "key", "n")
+    windows = rows(S.windowed_sales_stream(spark, folder), "window_start", "item", "n_sales")
+    assert windows == rows(R.sales_by_item_window(spark, folder), "window_start", "item", "n_sales")
 
 
 def sale(seq, sec):
@@ -114,6 +116,9 @@ def test_windowed_stream_counts_late_sales_within_retention(spark, tmp_path):
     table = stream_reports.windowed_sales_stream(spark, live, out, retention="10 minutes")
     got = [(w.hour, w.minute, n) for w, _, n in rows(table, "window_start", "item", "n_sales")]
     assert got == [(0, 0, 1), (0, 54, 1), (1, 0, 1)]
+    # The first window can no longer change, so it was moved out of the open windows.
+    closed = [(w.hour, w.minute) for (w,) in rows(spark.read.parquet(f"{out}/table/closed"), "window_start")]
+    assert closed == [(0, 0)]
 
 
 def test_reporting_service_prints_what_batch_reports_print(spark):
