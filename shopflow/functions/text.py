@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shopflow.schemas import MONEY
+from shopflow.schemas import MONEY, MONEY_SUM
+
+# Money is printed from four decimal places at the widest decimal type.
+MONEY_TEXT = MONEY_SUM
 
 # An integer field: optional minus sign and digits, nothing else (no blanks).
 INTEGER_PATTERN = r"^-?[0-9]+$"
@@ -51,6 +54,7 @@ def money_text(amount: Column) -> Column:
     """Money as wire text: trailing zeros removed, one decimal place kept.
 
     13.0000 is written 13.0 and 5.5250 is written 5.525.  The input is cast to
-    four places first, so every value carries exactly four decimals.
+    four places first (at full width, so large totals fit), so every value
+    carries exactly four decimals.
     """
-    return F.regexp_replace(amount.cast(MONEY).cast("string"), "0{1,3}$", "")
+    return F.regexp_replace(amount.cast(MONEY_TEXT).cast("string"), "0{1,3}$", "")

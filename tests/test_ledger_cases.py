@@ -188,3 +188,30 @@ def test_ledger_does_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1] and len(results[0]) > 0
+
+
+def test_golden_report_lines(spark, tables):
+    folder = tables(**GOLDEN)
+    feeds = golden_feeds(spark, folder)
+    as_of = feeds.select("ts")
+    lines = rep.report_text_lines({
+        1: rep.total_sales(feeds),
+        2: rep.sales_by_item(feeds),
+        3: rep.max_price_by_item(feeds),
+        4: rep.avg_reorder_qty(inputs.owner_reorders(spark, folder)),
+        5: rep.financial_summary(rep.feed_rows(feeds, "profit-topic"), inputs.shipments(spark, folder)),
+        6: win.sales_by_item_window(feeds),
+        7: win.max_price_retained(win.max_price_window(feeds), as_of),
+        8: win.top_item_retained(win.item_earnings_retained(win.item_earnings_window(feeds), as_of)),
+    })
+    assert rows(lines, "report", "line") == sorted([
+        (1, "Quantity >> 6"),
+        (2, "Item: prod A Quantity >> 4"), (2, "Item: prod B Quantity >> 2"),
+        (3, "Item: prod A Max price >> 15.6"), (3, "Item: prod B Max price >> 3.25"),
+        (4, "Item: prod A Average >> 20"), (4, "Item: prod B Average >> 8"),
+        (5, "Revenue: -18.98%"), (5, "Profit: 345.15"), (5, "Expenses: 426.0"),
+        (6, "Item: prod A Quantity >> 2"), (6, "Item: prod B Quantity >> 1"), (6, "Item: prod A Quantity >> 2"),
+        (6, "Item: prod B Quantity >> 1"),
+        (7, "Item: prod A Max price >> 15.6"), (7, "Item: prod B Max price >> 3.25"),
+        (8, "Item: prod A Profit >> 54.6"),
+    ])
