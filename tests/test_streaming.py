@@ -181,3 +181,27 @@ def test_window_count_stream_publishes_each_update(spark, tmp_path):
     assert rows(current, "topic", "key", "value") == [("xmin", "prod A", "prod A-->3")]
     published = rows(read_topic_storage(spark, f"{out}/topics", "xmin"), "topic_offset", "value")
     assert [v for _, v in published] == ["prod A-->2", "prod A-->3"]
+
+
+def test_live_tables_resume_after_a_stop(spark, tmp_path):
+    from shopflow.operators import reports as rep
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    feeds = pq.read_table(f"{source}/feed_msgs.parquet")
+    ships = pq.read_table(f"{source}/shipment_msgs.parquet")
+    live = str(_mk(tmp_path / "live"))
+    _mk(f"{live}/feeds")
+    _mk(f"{live}/ships")
+    half_f, half_s = feeds.num_rows // 2, ships.num_rows // 2
+    pq.write_table(feeds.slice(0, half_f), f"{live}/feeds/part-0.parquet")
+    pq.write_table(ships.slice(0, half_s), f"{live}/ships/part-0.parquet")
+    report_at, money_at = str(tmp_path / "report"), str(tmp_path / "money")
+    stream_reports.live_report(spark, f"{live}/feeds", report_at)
+    stream_reports.financial_summary_stream(spark, f"{live}/feeds", f"{live}/ships", money_at)
+    pq.write_table(feeds.slice(half_f), f"{live}/feeds/part-1.parquet")
+    pq.write_table(ships.slice(half_s), f"{live}/ships/part-1.parquet")
+    counts = stream_reports.live_report(spark, f"{live}/feeds", report_at)
+    money = stream_reports.financial_summary_stream(spark, f"{live}/feeds", f"{live}/ships", money_at).first()
+    all_feeds = inputs.sale_feeds(spark, source)
+    assert rows(counts, "item", "n_sales") == rows(rep.sales_by_item(all_feeds), "item", "n_sales")
+    want = rep.financial_summary(rep.feed_rows(all_feeds, "profit-topic"), inputs.shipments(spark, source)).first()
+    assert money == want
