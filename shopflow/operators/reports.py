@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions.text import money_text
-from shopflow.schemas import MONEY, MONEY_SUM, SALE_AMOUNT_TOPIC, SALE_COUNT_TOPIC, SALE_PRICE_TOPIC
+from shopflow.schemas import MONEY_SUM, SALE_AMOUNT_TOPIC, SALE_COUNT_TOPIC, SALE_PRICE_TOPIC
 
 
 def topic_key_counts(messages: DataFrame) -> DataFrame:
