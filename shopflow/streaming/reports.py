@@ -18,6 +18,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopflow.operators import reports as rep
 from shopflow.operators import windows as win
@@ -28,6 +29,7 @@ from shopflow.sources.sinks import (
 )
 from shopflow.sources.topics import stream_topic_table
 from shopflow.streaming.live_table import snapshot, upserter, windowed_snapshot, windowed_upserter
+from shopflow.streaming.runner import run_available
 
 _SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}
 
@@ -36,7 +38,6 @@ def interval_seconds(text: str) -> int:
     """Seconds in an interval written as '<n> <unit>' ('10 minutes', '1 day')."""
     number, unit = text.split()
     return int(number) * _SECONDS[unit.lower().rstrip("s")]
-from shopflow.streaming.runner import run_available
 
 
 def _stream(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -129,24 +130,71 @@ def _merge(name: str, previous: DataFrame | None, partial: DataFrame) -> DataFra
     return rows.groupBy(*keys).agg(*aggs) if keys else rows.agg(*aggs)
 
 
-def reporting_service(spark: SparkSession, paths: list[str], folder: str) -> DataFrame:
-    """All eight reports kept current from one stream of every topic; returns their text lines."""
+# Window tables of the reporting service: windows that have closed move to
+# an append-only part, so a batch rewrites only the open windows.
+_WINDOWED = ("sales_window", "prices_window", "earnings_window")
+
+
+def reporting_service(spark: SparkSession, paths: list[str], folder: str,
+                      retention: str = win.RETENTION, size: str = win.WINDOW) -> DataFrame:
+    """All eight reports kept current from one stream of every topic; returns their text lines.
+
+    Each table keeps its newest version as the merge of all partials so
+    far.  For the per-window tables only windows still open are rewritten:
+    a window ending more than retention plus one window length before the
+    latest sale record is closed, and its rows go once to an append-only
+    part.  A record later than that is not dropped; its partial lands in
+    the closed part too, and closed partials are merged when the reports
+    are rendered, so results stay exact.
+    """
+    horizon = F.expr(f"INTERVAL {interval_seconds(retention) + interval_seconds(size)} SECONDS")
+
+    def previous_version(at: str, batch_id: int):
+        earlier = [v for v in table_versions(spark, at) if v <= batch_id]
+        return read_latest_version(spark, at, earlier[-1]) if earlier else None
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        for name, partial in _partials(batch).items():
+        partials = _partials(batch)
+        at = f"{folder}/latest"
+        write_versioned(_merge("latest", previous_version(at, batch_id), partials.pop("latest")), at,
+                        version=batch_id + 1)
+        bound = read_latest_version(spark, at, batch_id + 1).select((F.col("ts") - horizon).alias("_closed_before"))
+        for name, partial in partials.items():
             at = f"{folder}/{name}"
-            earlier = [v for v in table_versions(spark, at) if v <= batch_id]
-            previous = read_latest_version(spark, at, earlier[-1]) if earlier else None
-            write_versioned(_merge(name, previous, partial), at, version=batch_id + 1)
+            merged = _merge(name, previous_version(at, batch_id), partial)
+            if name in _WINDOWED:
+                flagged = (merged.crossJoin(F.broadcast(bound))
+                           .withColumn("_closed", F.coalesce(F.col("window_end") <= F.col("_closed_before"),
+                                                             F.lit(False)))
+                           .drop("_closed_before").persist())
+                flagged.where("_closed").drop("_closed").write.mode("overwrite").parquet(
+                    f"{at}/closed/batch={batch_id}")
+                write_versioned(flagged.where(~F.col("_closed")).drop("_closed"), at, version=batch_id + 1)
+                flagged.unpersist()
+            else:
+                write_versioned(merged, at, version=batch_id + 1)
         batch.unpersist()
 
     run_available(_stream(spark, paths), f"{folder}/checkpoint", sink, output_mode="append")
     return render_reports(spark, folder)
 
 
+def _window_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Open windows of a reporting-service window table merged with its closed partials."""
+    at = f"{folder}/{name}"
+    versions = table_versions(spark, at)
+    current = read_latest_version(spark, at)
+    schema = T.StructType(current.schema.fields + [T.StructField("batch", T.IntegerType())])
+    closed = (spark.read.schema(schema).parquet(f"{at}/closed")
+              .where(F.col("batch") <= versions[-1] - 1).drop("batch"))
+    return _merge(name, closed, current)
+
+
 def render_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Text lines of the eight reports from the reporting service's current tables."""
-    t = {name: read_latest_version(spark, f"{folder}/{name}") for name in _MERGE}
+    t = {name: (_window_table(spark, folder, name) if name in _WINDOWED
+                else read_latest_version(spark, f"{folder}/{name}")) for name in _MERGE}
     as_of = t["latest"].select("ts")
     reorders = t["reorders"].withColumn("avg_qty", F.expr("total_qty div n_reorders"))
     return rep.report_text_lines({

@@ -205,3 +205,24 @@ def test_live_tables_resume_after_a_stop(spark, tmp_path):
     assert rows(counts, "item", "n_sales") == rows(rep.sales_by_item(all_feeds), "item", "n_sales")
     want = rep.financial_summary(rep.feed_rows(all_feeds, "profit-topic"), inputs.shipments(spark, source)).first()
     assert money == want
+
+
+def test_reporting_service_across_batches_equals_batch_reports(spark, tmp_path):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    live = str(_mk(tmp_path / "live"))
+    names = ("purchase_msgs", "shipment_msgs", "reorder_msgs", "feed_msgs")
+    tables = {n: pq.read_table(f"{source}/{n}.parquet") for n in names}
+    for n, t in tables.items():
+        _mk(f"{live}/{n}")
+        pq.write_table(t.slice(0, t.num_rows // 2), f"{live}/{n}/part-0.parquet")
+    paths = [f"{live}/{n}" for n in names]
+    out = str(tmp_path / "run")
+    stream_reports.reporting_service(spark, paths, out, retention="1 hour")
+    for n, t in tables.items():
+        pq.write_table(t.slice(t.num_rows // 2), f"{live}/{n}/part-1.parquet")
+    streamed = stream_reports.reporting_service(spark, paths, out, retention="1 hour")
+    # Some windows closed after the first batch and got late partials in the second.
+    assert spark.read.parquet(f"{out}/sales_window/closed").where("batch = 0").count() > 0
+    batch_lines = R.report_text_lines(spark, source)
+    assert rows(streamed.where("report NOT IN (7, 8)"), "report", "line") == rows(
+        batch_lines.where("report NOT IN (7, 8)"), "report", "line")
