@@ -85,6 +85,13 @@ def _fs(spark: SparkSession, location: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
 
 
+def ensure_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder (and its parents) if it is missing, on any file system Spark reaches."""
+    fs, path, _ = _fs(spark, location)
+    if not fs.exists(path):
+        fs.mkdirs(path)
+
+
 def _versions(spark: SparkSession, location: str) -> list[int]:
     fs, path, jvm = _fs(spark, location)
     if not fs.exists(path):

@@ -81,7 +81,8 @@ def stream_topic_table(spark: SparkSession, path: str, max_files_per_trigger: in
     """Streaming read of a topic table (a parquet file or a folder of them).
 
     A file source needs a folder, so a single file is read as its folder
-    with a glob filter on its name.
+    with a glob filter on its name; that folder should hold tables only,
+    not the output folders of running jobs.
     """
     reader = spark.readStream.schema(MESSAGES)
     if max_files_per_trigger:

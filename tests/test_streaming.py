@@ -6,6 +6,7 @@ import os
 from decimal import Decimal
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from shopflow.operators import ledger_views as views
 from shopflow.plans import inputs
@@ -226,3 +227,31 @@ def test_reporting_service_across_batches_equals_batch_reports(spark, tmp_path):
     batch_lines = R.report_text_lines(spark, source)
     assert rows(streamed.where("report NOT IN (7, 8)"), "report", "line") == rows(
         batch_lines.where("report NOT IN (7, 8)"), "report", "line")
+
+
+def test_replenishment_streams_ship_each_reorder_once(spark, tables, tmp_path):
+    from shopflow.operators import ledger_views
+    from shopflow.operators.publishing import REORDER_SEQ_OFFSET
+    quotes = [(1, "SUP-1", "prod A", 10.0, T0), (2, "SUP-1", "prod B", 2.0, T0)]
+    folder = tables(quotes=quotes, **GOLDEN)
+    # The topic files are streamed through their folder, so the run writes beside it, not inside.
+    out = str(tmp_path) + "-run"
+    ledger = shop.run_replenishment_stream(spark, f"{folder}/purchase_msgs.parquet", f"{folder}/shipment_msgs.parquet",
+                                           inputs.quotes(spark, folder), inputs.items(spark, folder), out, cycles=3)
+    shipped = spark.read.parquet(f"{out}/supplier/shipped")
+    assert shipped.count() == shipped.select("seq").distinct().count() > 0
+    # Every positive automatic reorder raised so far, except the last cycle's, was shipped once.
+    reorders = ledger_views.ledger_reorders(ledger).where("qty > 0")
+    published = reorders.selectExpr(f"seq + {REORDER_SEQ_OFFSET} AS seq")
+    assert shipped.join(published, "seq", "left_anti").count() == 0
+    # The supplier's restocks released the purchase of 13 units of prod B that waited at the end.
+    released = rows(ledger.where("outcome = 'released'"), "order_seq")
+    assert (110,) in released and (109,) in released
+    # Stock still balances: shipped units (original and supplied) minus sold units.
+    moves = ledger.groupBy("item_id").agg(
+        F.sum(F.when(F.col("outcome").isin("created", "restocked"), F.col("qty")).otherwise(0)).alias("in"),
+        F.sum(F.when(F.col("outcome").isin("accepted", "released"), F.col("qty")).otherwise(0)).alias("out"))
+    # Rows apply in arrival order on streams, so the item table kept per batch holds the current stock.
+    items = read_latest_version(spark, f"{out}/shop/items")
+    final = items.join(moves, "item_id")
+    assert final.count() == 2 and final.where(F.col("stock") != F.col("in") - F.col("out")).count() == 0
