@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.functions.asof import asof_latest
 from shopflow.functions.text import money_text
 from shopflow.schemas import (
     MONEY, MONEY_SUM, REPLY_TOPIC_PREFIX, SALE_AMOUNT_TOPIC, SALE_COUNT_TOPIC, SALE_PRICE_TOPIC,
@@ -208,3 +209,36 @@ def customer_outcomes(ledger: DataFrame) -> DataFrame:
                  count_of("backordered").alias("n_backordered"),
                  count_of("released").alias("n_released"),
                  F.coalesce(F.sum(spent), F.lit(0)).cast(MONEY_SUM).alias("spent")))
+
+
+def stockout_spans(ledger: DataFrame, items: DataFrame) -> DataFrame:
+    """Per item, each span of time its stock stood at zero, and how long it lasted.
+
+    A span starts at a sale or release that leaves the stock at zero (the
+    stock was positive before, as a sale needs stock), or at the start for
+    items that open sold out, and ends at the item's next restock, which
+    always brings stock above zero.  Spans still open at the end have no
+    end.  The next restock is found with the as-of lookup in reversed time
+    order, so a hot item is split into time buckets rather than ranked in
+    one window.
+    """
+    ordered = ["ts", "seq"]
+    restocks = ledger.where(F.col("outcome") == "restocked").select("item_id", *ordered)
+    starts = (ledger.where(F.col("outcome").isin(*SALE_OUTCOMES) & (F.col("stock_after") == 0))
+              .select("item_id", "item", F.col("ts").alias("start_ts"), F.col("seq").alias("start_seq"),
+                      # A release is step 1, 2, ... of its shipment: only later shipments can end its span.
+                      (F.col("seq") + F.when(F.col("step") > 0, 1).otherwise(0)).alias("_key")))
+    reverse_t = F.timestamp_micros(-F.unix_micros("ts"))
+    found = asof_latest(
+        starts.select("*", F.timestamp_micros(-F.unix_micros("start_ts")).alias("_t"), (-F.col("_key")).alias("_n")),
+        restocks.select("item_id", reverse_t.alias("_t"), (-F.col("seq")).alias("_n"),
+                        F.col("ts").alias("end_ts"), F.col("seq").alias("end_seq")),
+        "item_id", ["end_ts", "end_seq"])
+    first_restock = restocks.groupBy("item_id").agg(F.min(F.struct(*ordered)).alias("r"))
+    opening = (items.where(F.col("stock") == 0).join(first_restock, "item_id", "left")
+               .select("item_id", "item", F.lit(None).cast("timestamp").alias("start_ts"),
+                       F.lit(None).cast("bigint").alias("start_seq"),
+                       F.col("r.ts").alias("end_ts"), F.col("r.seq").alias("end_seq")))
+    spans = found.select("item_id", "item", "start_ts", "start_seq", "end_ts", "end_seq").unionByName(opening)
+    seconds = (F.unix_micros("end_ts") - F.unix_micros("start_ts")) / F.lit(1_000_000)
+    return spans.withColumn("zero_seconds", seconds)

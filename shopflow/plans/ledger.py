@@ -147,3 +147,9 @@ def backorder_wait_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer: purchases by outcome, later releases and money spent."""
     return views.customer_outcomes(inventory_ledger(spark, tables_dir))
+
+
+def stockout_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item, the spans of time its stock stood at zero until the next restock."""
+    items, _, ledger = ledger_inputs(spark, tables_dir)
+    return views.stockout_spans(ledger, items)

@@ -113,3 +113,23 @@ def test_record_ids_pack_topic_partition_and_offset(spark, folder):
     raw = inputs.messages(spark, folder, *TOPIC_TABLES)
     rebuilt = raw.where(record_seq(F.col("topic"), F.col("topic_partition"), F.col("topic_offset")) != F.col("seq"))
     assert raw.count() > 0 and rebuilt.count() == 0
+
+
+def test_stockout_spans_match_a_plain_scan(spark, folder, ledger):
+    items = inputs.items(spark, folder)
+    spans = views.stockout_spans(ledger, items)
+    got = sorted((r["item_id"], r["start_seq"], r["end_seq"]) for r in spans.where("start_seq IS NOT NULL").collect())
+    rows_by_item = {}
+    for r in ledger.where("outcome IN ('accepted', 'released', 'restocked')").collect():
+        rows_by_item.setdefault(r["item_id"], []).append((r["ts"], r["seq"], r["step"], r["outcome"], r["stock_after"]))
+    want = []
+    for item_id, seq_rows in rows_by_item.items():
+        seq_rows.sort()
+        for i, (ts, seq, step, outcome, stock) in enumerate(seq_rows):
+            if outcome != "restocked" and stock == 0:
+                end = next((s for _, s, _, o, _ in seq_rows[i + 1:] if o == "restocked"), None)
+                want.append((item_id, seq, end))
+    assert len(got) > 0 and got == sorted(want)
+    assert spans.where("zero_seconds < 0").count() == 0
+    opening = rows(spans.where("start_seq IS NULL"), "item_id")
+    assert opening == rows(items.where("stock = 0"), "item_id")

@@ -215,3 +215,12 @@ def test_golden_report_lines(spark, tables):
         (7, "Item: prod A Max price >> 15.6"), (7, "Item: prod B Max price >> 3.25"),
         (8, "Item: prod A Profit >> 54.6"),
     ])
+
+
+def test_stockout_span_ends_at_the_next_restock(spark, tables):
+    folder = tables(items=[(1, "prod A", 13.0, 2, 20)],
+                    purchases=[(1, 10, "1$13.0$2$c1"), (2, 20, "1$13.0$1$c2")],
+                    shipments=[(3, 50, "prod A$1$10"), (4, 60, "prod A$5$10")])
+    spans = rows(L.stockout_spans(spark, folder), "item_id", "start_seq", "end_seq", "zero_seconds")
+    # Sold out at 10 s; the restock at 50 s releases the waiting unit and sells out again; restocked at 60 s.
+    assert spans == [(1, 1, 3, 40.0), (1, 3, 4, 10.0)]
