@@ -207,3 +207,24 @@ def price_at_purchase(events: DataFrame, items: DataFrame, markup: Decimal | str
             .join(catalog, "item_id", "left")
             .select("seq", "ts", "item_id", "offered_price",
                     F.coalesce(F.col("_shipped"), F.col("_catalog_price")).alias("price")))
+
+
+def reorder_fill_lag(reorders: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Each reorder with the item's first shipment after it and the time until that shipment.
+
+    Reorders and shipments name items by name; "after" is in (ts, seq)
+    order.  The next shipment is found with the as-of lookup in reversed
+    time order, split into time buckets, so a best-selling item does not
+    land in one task.  Reorders not followed by a shipment have no match.
+    """
+    def reverse(ts, seq):
+        return F.timestamp_micros(-F.unix_micros(ts)).alias("_t"), (-seq).alias("_n")
+
+    left = reorders.select("seq", "ts", "item", "qty", "reason", *reverse(F.col("ts"), F.col("seq")))
+    right = shipments.select("item", *reverse(F.col("ts"), F.col("seq")),
+                             F.col("seq").alias("shipment_seq"), F.col("ts").alias("shipment_ts"),
+                             F.col("qty").alias("shipment_qty"))
+    found = asof_latest(left, right, "item", ["shipment_seq", "shipment_ts", "shipment_qty"])
+    lag = (F.unix_micros("shipment_ts") - F.unix_micros("ts")) / F.lit(1_000_000)
+    return found.select("seq", "ts", "item", "qty", "reason", "shipment_seq", "shipment_ts", "shipment_qty",
+                        lag.alias("lag_seconds"))

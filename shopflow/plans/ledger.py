@@ -153,3 +153,8 @@ def stockout_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per item, the spans of time its stock stood at zero until the next restock."""
     items, _, ledger = ledger_inputs(spark, tables_dir)
     return views.stockout_spans(ledger, items)
+
+
+def reorder_fill_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reorder, the owner's and the shop's, with the item's next shipment and the wait for it."""
+    return cat.reorder_fill_lag(all_reorders(spark, tables_dir), inputs.shipments(spark, tables_dir))

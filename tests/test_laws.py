@@ -133,3 +133,19 @@ def test_stockout_spans_match_a_plain_scan(spark, folder, ledger):
     assert spans.where("zero_seconds < 0").count() == 0
     opening = rows(spans.where("start_seq IS NULL"), "item_id")
     assert opening == rows(items.where("stock = 0"), "item_id")
+
+
+def test_reorder_fill_lag_matches_a_plain_scan(spark, folder):
+    lags = L.reorder_fill_lag(spark, folder)
+    got = sorted((r["seq"], r["reason"] or "", r["shipment_seq"]) for r in lags.collect())
+    by_item = {}
+    for r in inputs.shipments(spark, folder).collect():
+        by_item.setdefault(r["item"], []).append((r["ts"], r["seq"]))
+    for ships in by_item.values():
+        ships.sort()
+    want = []
+    for r in L.all_reorders(spark, folder).collect():
+        later = [s for t, s in by_item.get(r["item"], []) if (t, s) > (r["ts"], r["seq"])]
+        want.append((r["seq"], r["reason"] or "", later[0] if later else None))
+    assert len(got) > 0 and got == sorted(want, key=lambda w: (w[0], w[1], w[2] is None, w[2] or 0))
+    assert lags.where("lag_seconds < 0").count() == 0
