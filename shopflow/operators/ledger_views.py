@@ -242,3 +242,26 @@ def stockout_spans(ledger: DataFrame, items: DataFrame) -> DataFrame:
     spans = found.select("item_id", "item", "start_ts", "start_seq", "end_ts", "end_seq").unionByName(opening)
     seconds = (F.unix_micros("end_ts") - F.unix_micros("start_ts")) / F.lit(1_000_000)
     return spans.withColumn("zero_seconds", seconds)
+
+
+def price_change_history(ledger: DataFrame, items: DataFrame) -> DataFrame:
+    """Each change of an item's list price made by a shipment, with the old and the new price.
+
+    The old price is the one set by the item's latest earlier shipment (an
+    as-of lookup, split into time buckets), else the item table's opening
+    price; a shipment that sets the same price again is not a change.  The
+    new price is the shipment's unit cost with the markup, so the unit cost
+    is shown beside it.
+    """
+    shipped = ledger.where(F.col("outcome").isin("created", "restocked"))
+    earlier = asof_latest(
+        shipped.select("item_id", "item", "seq", "ts", F.col("unit_price").alias("new_price"), "outcome",
+                       F.col("ts").alias("_t"), (F.col("seq") - 1).alias("_n")),
+        shipped.select("item_id", F.col("ts").alias("_t"), F.col("seq").alias("_n"),
+                       F.col("unit_price").alias("_before")),
+        "item_id", ["_before"])
+    opening = items.select("item_id", F.col("price").alias("_opening"))
+    old = F.coalesce(F.col("_before"), F.col("_opening"))
+    return (earlier.join(opening, "item_id", "left")
+            .select("item_id", "item", "seq", "ts", "outcome", old.alias("old_price"), "new_price")
+            .where(F.col("old_price").isNull() | (F.col("old_price") != F.col("new_price"))))

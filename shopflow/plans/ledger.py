@@ -158,3 +158,9 @@ def stockout_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reorder_fill_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every reorder, the owner's and the shop's, with the item's next shipment and the wait for it."""
     return cat.reorder_fill_lag(all_reorders(spark, tables_dir), inputs.shipments(spark, tables_dir))
+
+
+def price_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each list-price change a shipment made, with the old and the new price."""
+    items, _, ledger = ledger_inputs(spark, tables_dir)
+    return views.price_change_history(ledger, items)

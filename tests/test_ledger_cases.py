@@ -224,3 +224,17 @@ def test_stockout_span_ends_at_the_next_restock(spark, tables):
     spans = rows(L.stockout_spans(spark, folder), "item_id", "start_seq", "end_seq", "zero_seconds")
     # Sold out at 10 s; the restock at 50 s releases the waiting unit and sells out again; restocked at 60 s.
     assert spans == [(1, 1, 3, 40.0), (1, 3, 4, 10.0)]
+
+
+def test_price_change_history_on_golden(spark, tables):
+    folder = tables(**GOLDEN)
+    got = rows(L.price_change_history(spark, folder), "item_id", "seq", "outcome", "old_price", "new_price")
+    assert got == [(1, 101, "created", None, D("13")), (1, 111, "restocked", D("13"), D("15.6")),
+                   (2, 102, "created", None, D("3.25")), (2, 112, "restocked", D("3.25"), D("2.6"))]
+
+
+def test_same_price_again_is_not_a_change(spark, tables):
+    folder = tables(items=[(1, "prod A", 13.0, 5, 5)],
+                    shipments=[(1, 1, "prod A$5$10"), (2, 2, "prod A$5$10"), (3, 3, "prod A$5$11")])
+    got = rows(L.price_change_history(spark, folder), "seq", "old_price", "new_price")
+    assert got == [(3, D("13"), D("14.3"))]
