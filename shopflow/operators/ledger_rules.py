@@ -25,6 +25,7 @@ Null comparisons are false, as in SQL.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass, field
 
 _NEVER = float("inf")
@@ -153,7 +154,8 @@ class Rules:
             return
         if s.stock is not None and qty > s.stock:
             reorder = None if s.stock_initial is None else s.stock_initial - (qty - s.stock)
-            s.queue.append((seq, ts, qty, customer))
+            # Waiting purchases of one customer share one copy of the customer text.
+            s.queue.append((seq, ts, qty, sys.intern(customer) if isinstance(customer, str) else customer))
             emit(seq, 0, ts, seq, s.name, BACKORDERED, customer, qty, s.price, s.stock, s.stock_initial, reorder)
             return
         s.stock = None if s.stock is None else s.stock - qty
