@@ -58,9 +58,19 @@ def register_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return save_table(registered, f"{run_folder(spark, 'register_items')}/item_keys")
 
 
+def _saved_item_ids(spark: SparkSession, tables_dir: str, items: DataFrame, job: str) -> DataFrame:
+    """The ids given to new item names, written once for this run and read back.
+
+    Name lookups use the assignment twice (names to ids, and which shipment
+    created each item); reading it from storage keeps one computation.
+    """
+    registered = cat.register_items(inputs.shipments(spark, tables_dir, unique=False), items)
+    return save_table(registered, f"{run_folder(spark, job)}/item_keys")
+
+
 def shipment_item_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     items = inputs.items(spark, tables_dir)
-    registered = cat.register_items(inputs.shipments(spark, tables_dir, unique=False), items)
+    registered = _saved_item_ids(spark, tables_dir, items, "shipment_item_lookup")
     return cat.shipment_item_lookup(inputs.shipments(spark, tables_dir), items, registered)
 
 
@@ -70,7 +80,14 @@ def shop_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_at_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cat.price_at_purchase(shop_events(spark, tables_dir), inputs.items(spark, tables_dir))
+    """The list price in force at each purchase.
+
+    The event table is written once for the run: the as-of lookup reads
+    each side twice (rows and per-bucket carry), and each read would
+    otherwise decode and resolve the topics again.
+    """
+    events = save_table(shop_events(spark, tables_dir), f"{run_folder(spark, 'price_at_purchase')}/events")
+    return cat.price_at_purchase(events, inputs.items(spark, tables_dir))
 
 
 def price_reorders(spark: SparkSession, tables_dir: str) -> DataFrame:
