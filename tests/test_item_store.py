@@ -1,4 +1,7 @@
-"""The item table round-trips through a relational store, read in parallel id ranges."""
+"""The item table round-trips through a relational store, read in parallel id ranges.
+
+The item rows are made up for the test.
+"""
 
 from __future__ import annotations
 

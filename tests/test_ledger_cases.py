@@ -1,4 +1,7 @@
-"""Ledger rules on edge cases, and the eight reports on the golden scenario."""
+"""Ledger rules on edge cases, and the eight reports on the golden scenario.
+
+Every input row here is made up for the tests, damaged records included.
+"""
 
 from __future__ import annotations
 

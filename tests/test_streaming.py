@@ -1,4 +1,7 @@
-"""Streaming jobs equal their batch forms, survive a restart, and sinks are idempotent."""
+"""Streaming jobs equal their batch forms, survive a restart, and sinks are idempotent.
+
+Rows written by these tests are made up for them, damaged records included.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""The ledger rules with the fast waiting queue agree with a plain list scan."""
+"""The ledger rules with the fast waiting queue agree with a plain list scan.
+
+The event sequences are generated for the test.
+"""
 
 from __future__ import annotations
 
