@@ -85,7 +85,7 @@ def tables(tmp_path):
     return make
 
 
-# The golden scenario: two items created by shipments, then purchases that reach
+# The golden scenario, made up for the tests: two items created by shipments, then purchases that reach
 # every ledger outcome (times in seconds after T0).
 GOLDEN = dict(
     reorders=[(1, -10, "prod A$20"), (2, -5, "prod B$8")],
