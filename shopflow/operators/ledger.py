@@ -99,23 +99,12 @@ def make_fold(tolerance_units: int, threshold: float):
         current, state, last_seq = object(), ItemState(), None
         for batch in batches:
             cols = batch.to_pydict()
-            out = {n: [] for n in _OUT_NAMES}
+            out_rows = []
             item_id_holder = [None]
 
             def emit(seq, step, ts, order_seq, item, outcome, customer, qty, price, stock, stock_initial, reorder):
-                out["seq"].append(seq)
-                out["step"].append(step)
-                out["ts_us"].append(ts)
-                out["order_seq"].append(order_seq)
-                out["item_id"].append(item_id_holder[0])
-                out["item"].append(item)
-                out["outcome"].append(outcome)
-                out["customer"].append(customer)
-                out["qty"].append(qty)
-                out["unit_price_u"].append(price)
-                out["stock_after"].append(stock)
-                out["stock_initial"].append(stock_initial)
-                out["reorder_qty"].append(reorder)
+                out_rows.append((seq, step, ts, order_seq, item_id_holder[0], item, outcome, customer, qty, price,
+                                 stock, stock_initial, reorder))
 
             for item_id, kind, seq, ts, name, qty, price, stock, stock_initial, customer in zip(
                     cols["item_id"], cols["kind"], cols["seq"], cols["ts_us"], cols["item"], cols["qty"],
@@ -134,7 +123,9 @@ def make_fold(tolerance_units: int, threshold: float):
                     rules.purchase(state, seq, ts, qty, price, customer, emit)
                 else:
                     rules.shipment(state, seq, ts, name, qty, price, emit)
-            yield pa.RecordBatch.from_pydict(out, schema=_ARROW_OUT)
+            columns = list(zip(*out_rows)) if out_rows else [[] for _ in _OUT_NAMES]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(c), type=f.type) for c, f in zip(columns, _ARROW_OUT)], schema=_ARROW_OUT)
 
     return fold
 

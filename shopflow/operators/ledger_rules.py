@@ -62,12 +62,17 @@ class WaitQueue:
             self._tree[node] = min(self._tree[2 * node], self._tree[2 * node + 1])
 
     def _set(self, i, qty):
+        tree = self._tree
         node = self._cap + i
-        self._tree[node] = qty
-        node //= 2
+        tree[node] = qty
+        node >>= 1
         while node:
-            self._tree[node] = min(self._tree[2 * node], self._tree[2 * node + 1])
-            node //= 2
+            left, right = tree[2 * node], tree[2 * node + 1]
+            smaller = left if left < right else right
+            if tree[node] == smaller:
+                break  # nothing above changes either
+            tree[node] = smaller
+            node >>= 1
 
     def append(self, row) -> None:
         if len(self._rows) == self._cap:
@@ -77,14 +82,27 @@ class WaitQueue:
         self._live += 1
         self._set(len(self._rows) - 1, row[2])
 
-    def _first_fit(self, node, lo, hi, start, stock):
-        if hi <= start or self._tree[node] > stock:
+    def _first_fit(self, start, stock):
+        """The first position at or after `start` whose qty fits `stock`, else -1."""
+        tree, cap = self._tree, self._cap
+        if start >= cap:
             return -1
-        if hi - lo == 1:
-            return lo
-        mid = (lo + hi) // 2
-        found = self._first_fit(2 * node, lo, mid, start, stock)
-        return found if found >= 0 else self._first_fit(2 * node + 1, mid, hi, start, stock)
+        node = cap + start
+        if tree[node] <= stock:
+            return start
+        while True:
+            while node & 1:              # a right child: its parent's range ends here too
+                if node == 1:
+                    return -1
+                node >>= 1
+            node += 1                    # the range just to the right
+            if tree[node] <= stock:
+                break
+        while node < cap:                # down to the leftmost leaf that fits
+            node <<= 1
+            if tree[node] > stock:
+                node += 1
+        return node - cap
 
     def release_fitting(self, stock):
         """Remove and yield, oldest first, each waiting row whose qty fits the stock left.
@@ -94,7 +112,7 @@ class WaitQueue:
         """
         start = 0
         while self._tree[1] <= stock:
-            i = self._first_fit(1, 0, self._cap, start, stock)
+            i = self._first_fit(start, stock)
             if i < 0:
                 break
             row = self._rows[i]
