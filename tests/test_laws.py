@@ -149,3 +149,17 @@ def test_reorder_fill_lag_matches_a_plain_scan(spark, folder):
         want.append((r["seq"], r["reason"] or "", later[0] if later else None))
     assert len(got) > 0 and got == sorted(want, key=lambda w: (w[0], w[1], w[2] is None, w[2] or 0))
     assert lags.where("lag_seconds < 0").count() == 0
+
+
+def test_encoded_records_decode_to_the_same_rows(spark, folder):
+    from shopflow.operators import wire
+    purchases, shipments, reorders = (inputs.purchases(spark, folder), inputs.shipments(spark, folder),
+                                      inputs.owner_reorders(spark, folder))
+    encoded = wire.encode_messages(purchases, shipments, reorders)
+    again = encoded.select("seq", "topic", F.lit(0).alias("topic_partition"), F.lit(0).cast("bigint").alias(
+        "topic_offset"), "ts", "key", "value")
+    assert wire.malformed_messages(again).count() == 0
+    for decode, original in ((wire.decode_purchases, purchases), (wire.decode_shipments, shipments),
+                             (wire.decode_reorders, reorders)):
+        cols = original.columns
+        assert rows(decode(again), *cols) == rows(original, *cols)

@@ -258,3 +258,28 @@ def test_replenishment_streams_ship_each_reorder_once(spark, tables, tmp_path):
     items = read_latest_version(spark, f"{out}/shop/items")
     final = items.join(moves, "item_id")
     assert final.count() == 2 and final.where(F.col("stock") != F.col("in") - F.col("out")).count() == 0
+
+
+def test_topic_capture_resumes_without_loss_or_repeats(spark, tmp_path):
+    from shopflow.sources.topics import TOPIC_TABLES
+    from shopflow.streaming.capture import capture_topics
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    live = str(_mk(tmp_path / "live"))
+    later = {}
+    for name in TOPIC_TABLES.values():
+        table = pq.read_table(f"{source}/{name}.parquet")
+        _mk(f"{live}/{name}")
+        pq.write_table(table.slice(0, table.num_rows // 2), f"{live}/{name}/part-0.parquet")
+        later[name] = table.slice(table.num_rows // 2)
+    paths = [f"{live}/{n}" for n in TOPIC_TABLES.values()]
+    storage, checkpoint = str(tmp_path / "topics"), str(tmp_path / "checkpoint")
+    capture_topics(spark, paths, storage, checkpoint)
+    for name, rest in later.items():
+        pq.write_table(rest, f"{live}/{name}/part-1.parquet")
+    capture_topics(spark, paths, storage, checkpoint)
+    captured = read_topic_storage(spark, storage)
+    raw = spark.read.parquet(storage)
+    cols = ("seq", "topic", "topic_partition", "topic_offset", "ts", "key", "value")
+    one_pass = inputs.messages(spark, source, *TOPIC_TABLES).distinct()
+    assert raw.count() == one_pass.count()  # nothing stored twice, even copies split across the stop
+    assert rows(captured, *cols) == rows(one_pass, *cols)
