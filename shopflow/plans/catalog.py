@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopflow.operators import catalog as cat
 from shopflow.operators import ledger as led
@@ -17,34 +16,42 @@ def catalog_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every item by id and name, sold out or not."""
     return cat.catalog_listing(inputs.items(spark, tables_dir))
 
 
 def in_stock_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items with stock on hand."""
     return cat.in_stock_items(inputs.items(spark, tables_dir))
 
 
 def purchase_item_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid purchases with their item's name, list price and stock."""
     return cat.purchase_item_lookup(inputs.purchases(spark, tables_dir), inputs.items(spark, tables_dir))
 
 
 def unknown_item_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid purchases naming an id the item table does not hold."""
     return cat.unknown_item_purchases(inputs.purchases(spark, tables_dir), inputs.items(spark, tables_dir))
 
 
 def price_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Looked-up purchases flagged whether the offer is within 0.10 of the list price."""
     return cat.price_check(purchase_item_lookup(spark, tables_dir))
 
 
 def stockout_reorders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reorder each priced-right purchase above the stock would raise, judged alone."""
     return cat.stockout_reorders(price_check(spark, tables_dir))
 
 
 def low_stock_reorders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reorder each accepted purchase leaving under 25% of initial stock would raise, judged alone."""
     return cat.low_stock_reorders(price_check(spark, tables_dir))
 
 
 def markup_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid shipment with the list price it sets (unit cost times 1.30)."""
     return cat.markup_prices(inputs.shipments(spark, tables_dir))
 
 
@@ -69,6 +76,7 @@ def _saved_item_ids(spark: SparkSession, tables_dir: str, items: DataFrame, job:
 
 
 def shipment_item_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid shipment with its item id and whether it creates the item."""
     items = inputs.items(spark, tables_dir)
     registered = _saved_item_ids(spark, tables_dir, items, "shipment_item_lookup")
     return cat.shipment_item_lookup(inputs.shipments(spark, tables_dir), items, registered)
@@ -91,6 +99,7 @@ def price_at_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_reorders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each positive owner reorder priced at the supplier quote in force; unquoted items are left out."""
     return cat.price_reorders(inputs.owner_reorders(spark, tables_dir), inputs.quotes(spark, tables_dir))
 
 
@@ -101,7 +110,3 @@ def sample_in_stock_items(spark: SparkSession, tables_dir: str, draws: int | Non
     if draws is None:
         draws = items.count()
     return cat.sample_in_stock_items(items, draws, seed)
-
-
-def catalog_max_id(items: DataFrame) -> DataFrame:
-    return items.agg(F.max("item_id").alias("max_id"))

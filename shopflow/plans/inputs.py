@@ -16,21 +16,25 @@ def messages(spark: SparkSession, tables_dir: str, *kinds: str) -> DataFrame:
 
 
 def purchases(spark, tables_dir, unique: bool = True) -> DataFrame:
+    """Valid purchase records, typed; one row per seq unless `unique` is off."""
     out = wire.decode_purchases(messages(spark, tables_dir, "purchases"))
     return dedup_by_seq(out) if unique else out
 
 
 def shipments(spark, tables_dir, unique: bool = True) -> DataFrame:
+    """Valid shipment records, typed; one row per seq unless `unique` is off."""
     out = wire.decode_shipments(messages(spark, tables_dir, "shipments"))
     return dedup_by_seq(out) if unique else out
 
 
 def owner_reorders(spark, tables_dir, unique: bool = True) -> DataFrame:
+    """Valid owner reorder records, typed; one row per seq unless `unique` is off."""
     out = wire.decode_reorders(messages(spark, tables_dir, "reorders"))
     return dedup_by_seq(out) if unique else out
 
 
 def sale_feeds(spark, tables_dir, unique: bool = True) -> DataFrame:
+    """Usable sale feed records, typed; one row per seq unless `unique` is off."""
     out = wire.decode_sale_feeds(messages(spark, tables_dir, "feeds"))
     return dedup_by_seq(out) if unique else out
 
@@ -41,6 +45,7 @@ def items(spark, tables_dir) -> DataFrame:
 
 
 def quotes(spark, tables_dir) -> DataFrame:
+    """The supplier quotes with their declared schema."""
     return read_quotes(spark, table_path(tables_dir, "supplier_quotes"))
 
 

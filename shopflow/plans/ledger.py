@@ -40,14 +40,17 @@ def inventory_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def inventory_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each touched item's price and stock after its last ledger row."""
     return views.inventory_snapshot(inventory_ledger(spark, tables_dir))
 
 
 def open_backorders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases still waiting for stock after all input is applied."""
     return views.open_backorders(inventory_ledger(spark, tables_dir))
 
 
 def released_backorders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backorders a restock filled, with the wait and the price paid."""
     return views.released_backorders(inventory_ledger(spark, tables_dir))
 
 
@@ -70,6 +73,7 @@ def ledger_reorders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def all_reorders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The owner's reorders and the shop's automatic ones together, repeats kept."""
     automatic = views.ledger_reorders(inventory_ledger(spark, tables_dir))
     return views.all_reorders(inputs.owner_reorders(spark, tables_dir), automatic)
 
@@ -80,6 +84,7 @@ def avg_reorder_qty_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reply each purchase gets, a backorder only once it is released."""
     return views.customer_replies(inventory_ledger(spark, tables_dir))
 
 
@@ -100,6 +105,7 @@ def sale_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def first_reply(spark: SparkSession, tables_dir: str, after=None) -> DataFrame:
+    """Each customer's first reply after a moment (by default, the first reply of all)."""
     return views.first_reply(customer_replies(spark, tables_dir), after)
 
 
@@ -110,14 +116,17 @@ def backorder_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ledger_total_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report 1 from the ledger: sales and units."""
     return rep.ledger_total_sales(_sales(spark, tables_dir))
 
 
 def ledger_sales_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report 2 from the ledger: sales and units per item."""
     return rep.ledger_sales_by_item(_sales(spark, tables_dir))
 
 
 def ledger_sales_by_item_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report 6 from the ledger: sales and units per item and window."""
     return win.ledger_sales_by_item_window(_sales(spark, tables_dir))
 
 
@@ -126,11 +135,6 @@ def ledger_financial_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.financial_summary(_sales(spark, tables_dir), inputs.shipments(spark, tables_dir))
 
 
-def items_upsert_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    items, registered, ledger = ledger_inputs(spark, tables_dir)
-    return views.items_upsert(items, registered, ledger)
-
-
 def stock_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per item: does opening + shipped - sold equal the final stock?"""
     items, registered, ledger = ledger_inputs(spark, tables_dir)

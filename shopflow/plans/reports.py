@@ -12,31 +12,38 @@ from shopflow.sources.topics import dedup_by_seq
 
 
 def topic_key_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per topic and record key over all shop topics, copies counted once."""
     raw = inputs.messages(spark, tables_dir, "purchases", "shipments", "reorders", "feeds")
     return rep.topic_key_counts(dedup_by_seq(raw.select("seq", "topic", "key")))
 
 
 def total_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report 1: the number of sales in the sale-count feed."""
     return rep.total_sales(inputs.sale_feeds(spark, tables_dir))
 
 
 def sales_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report 2: sales per item in the sale-count feed."""
     return rep.sales_by_item(inputs.sale_feeds(spark, tables_dir))
 
 
 def max_price_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report 3: the highest unit price each item sold at, from the price feed."""
     return rep.max_price_by_item(inputs.sale_feeds(spark, tables_dir))
 
 
 def avg_reorder_qty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report 4 over the owner's reorders: count, total and mean quantity truncated toward zero."""
     return rep.avg_reorder_qty(inputs.owner_reorders(spark, tables_dir))
 
 
 def total_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantity times unit cost over every valid shipment."""
     return rep.total_expenses(inputs.shipments(spark, tables_dir))
 
 
 def total_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sum of the amount feed."""
     return rep.total_revenue(inputs.sale_feeds(spark, tables_dir))
 
 
@@ -47,18 +54,22 @@ def financial_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_by_item_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report 6: sales per item and 2-minute window."""
     return win.sales_by_item_window(inputs.sale_feeds(spark, tables_dir))
 
 
 def price_counts_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales per item, unit price and 2-minute window."""
     return win.price_counts_window(inputs.sale_feeds(spark, tables_dir))
 
 
 def max_price_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report 7: the highest unit price per item and 2-minute window."""
     return win.max_price_window(inputs.sale_feeds(spark, tables_dir))
 
 
 def item_earnings_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report 8, first half: summed unit prices and sale amounts per item and window."""
     return win.item_earnings_window(inputs.sale_feeds(spark, tables_dir))
 
 
@@ -72,26 +83,32 @@ def window_count_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def retained_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report 6 rows of the windows still retained one day back from the latest feed record."""
     return win.retained_windows(sales_by_item_window(spark, tables_dir), inputs.feeds_ts(spark, tables_dir))
 
 
 def max_price_retained(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report 7 merged over the retained windows: one highest price per item."""
     return win.max_price_retained(max_price_window(spark, tables_dir), inputs.feeds_ts(spark, tables_dir))
 
 
 def item_earnings_retained(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report 8's measures summed over the retained windows, per item."""
     return win.item_earnings_retained(item_earnings_window(spark, tables_dir), inputs.feeds_ts(spark, tables_dir))
 
 
 def max_price_latest_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report 7 for the window holding the latest feed record only."""
     return win.max_price_latest_window(max_price_window(spark, tables_dir), inputs.feeds_ts(spark, tables_dir))
 
 
 def top_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report 8, second half: the top-earning item of each window (ties to the smallest name)."""
     return win.top_item(item_earnings_window(spark, tables_dir))
 
 
 def top_item_retained(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report 8 merged over the retained windows: the single top-earning item."""
     return win.top_item_retained(item_earnings_retained(spark, tables_dir))
 
 
