@@ -37,6 +37,7 @@ def is_long_text(text: Column) -> Column:
 
 
 def long_from_text(text: Column) -> Column:
+    """A 64-bit integer from its text; null when the text is not an integer."""
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
 
 

@@ -54,10 +54,12 @@ _ARROW_OUT = pa.schema([
 
 
 def to_units(c):
+    """Money as integer ten-thousandths, the fold's exact unit."""
     return (c * F.lit(UNITS)).cast("bigint")
 
 
 def from_units(c):
+    """Integer ten-thousandths back to money."""
     return (c.cast("decimal(20,0)") / F.lit(UNITS)).cast(MONEY)
 
 

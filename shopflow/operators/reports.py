@@ -20,6 +20,7 @@ def topic_key_counts(messages: DataFrame) -> DataFrame:
 
 
 def feed_rows(feeds: DataFrame, feed: str) -> DataFrame:
+    """The rows of one sale feed."""
     return feeds.where(F.col("feed") == feed)
 
 

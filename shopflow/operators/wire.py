@@ -53,6 +53,7 @@ def _purchase_parts(value: Column):
 
 
 def purchase_reason(value: Column) -> Column:
+    """Why a purchase value fails to decode (first reason that applies), else null."""
     item_id, price, qty, customer = _purchase_parts(value)
     return _reason(value, 4, [item_id, price, qty, customer],
                    [is_long_text(item_id), is_money_text(price), is_long_text(qty)],
@@ -60,6 +61,7 @@ def purchase_reason(value: Column) -> Column:
 
 
 def shipment_reason(value: Column) -> Column:
+    """Why a shipment value fails to decode (first reason that applies), else null."""
     parts = fields(value)
     item, qty, cost = field(parts, 0), field(parts, 1), field(parts, 2)
     return _reason(value, 3, [item, qty, cost], [is_long_text(qty), is_money_text(cost)],
@@ -67,6 +69,7 @@ def shipment_reason(value: Column) -> Column:
 
 
 def reorder_reason(value: Column) -> Column:
+    """Why a reorder value fails to decode (first reason that applies), else null."""
     parts = fields(value)
     item, qty = field(parts, 0), field(parts, 1)
     return _reason(value, 2, [item, qty], [is_long_text(qty)], None)
@@ -189,6 +192,7 @@ def malformed_messages(messages: DataFrame) -> DataFrame:
 
 
 def encode_purchases(purchases: DataFrame) -> DataFrame:
+    """Purchases as purchase-topic records: key `purchases`, value `item_id$offered_price$qty$customer`."""
     value = F.concat_ws("$", F.col("item_id").cast("string"), money_text(F.col("offered_price")),
                         F.col("qty").cast("string"), F.col("customer"))
     return purchases.select("seq", "ts", F.lit(PURCHASES_TOPIC).alias("topic"),
@@ -196,12 +200,14 @@ def encode_purchases(purchases: DataFrame) -> DataFrame:
 
 
 def encode_shipments(shipments: DataFrame) -> DataFrame:
+    """Shipments as shipment-topic records: key and value `item$qty$unit_cost`."""
     value = F.concat_ws("$", F.col("item"), F.col("qty").cast("string"), money_text(F.col("unit_cost")))
     return shipments.select("seq", "ts", F.lit(SHIPMENTS_TOPIC).alias("topic"),
                             value.alias("key"), value.alias("value"))
 
 
 def encode_reorders(reorders: DataFrame) -> DataFrame:
+    """Reorders as reorder-topic records: key and value `item$qty`."""
     value = F.concat_ws("$", F.col("item"), F.col("qty").cast("string"))
     return reorders.select("seq", "ts", F.lit(REORDER_TOPIC).alias("topic"),
                            value.alias("key"), value.alias("value"))

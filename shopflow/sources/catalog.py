@@ -45,4 +45,5 @@ def write_items_jdbc(items: DataFrame, url: str, table: str = "items", mode: str
 
 
 def read_quotes(spark: SparkSession, path: str) -> DataFrame:
+    """The supplier quotes stored as parquet, with their declared schema."""
     return spark.read.schema(SUPPLIER_QUOTES).parquet(path)

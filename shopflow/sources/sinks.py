@@ -129,4 +129,5 @@ def read_latest_version(spark: SparkSession, location: str, version: int | None
 
 
 def table_versions(spark: SparkSession, location: str) -> list[int]:
+    """The complete versions of a versioned table, oldest first."""
     return _versions(spark, location)

@@ -60,6 +60,7 @@ def read_kafka_topics(spark: SparkSession, bootstrap_servers: str, topics: list[
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """The parquet path of a named table in a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
