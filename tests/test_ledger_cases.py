@@ -241,3 +241,14 @@ def test_same_price_again_is_not_a_change(spark, tables):
                     shipments=[(1, 1, "prod A$5$10"), (2, 2, "prod A$5$10"), (3, 3, "prod A$5$11")])
     got = rows(L.price_change_history(spark, folder), "seq", "old_price", "new_price")
     assert got == [(3, D("13"), D("14.3"))]
+
+
+def test_a_name_on_two_ids_is_restocked_on_the_smaller(spark, tables):
+    folder = tables(items=[(5, "prod A", 13.0, 1, 10), (9, "prod A", 13.0, 2, 10), (3, "prod B", 1.0, 0, 1)],
+                    shipments=[(1, 1, "prod A$4$10"), (2, 2, "prod C$2$1")],
+                    purchases=[(3, 3, "9$13.0$1$c1"), (4, 4, "10$1.3$1$c2")])
+    got = rows(L.inventory_ledger(spark, folder), "seq", "item_id", "outcome", "stock_after")
+    # prod C is new and takes the id after the greatest existing one (9).
+    assert got == [(1, 5, "restocked", 5), (2, 10, "created", 2), (3, 9, "accepted", 1), (4, 10, "accepted", 1)]
+    upserted = rows(L.stock_reconciliation(spark, folder), "item_id", "final_stock", "balanced")
+    assert upserted == [(3, 0, True), (5, 5, True), (9, 1, True), (10, 1, True)]
