@@ -283,3 +283,12 @@ def test_topic_capture_resumes_without_loss_or_repeats(spark, tmp_path):
     one_pass = inputs.messages(spark, source, *TOPIC_TABLES).distinct()
     assert raw.count() == one_pass.count()  # nothing stored twice, even copies split across the stop
     assert rows(captured, *cols) == rows(one_pass, *cols)
+
+
+def test_stream_ledger_equals_batch_on_dirty_tables(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    batch = L.inventory_ledger(spark, folder)
+    streamed = shop.inventory_ledger_stream(spark, folder)
+    cols = batch.columns
+    assert rows(streamed, *LEDGER_COLS) == rows(batch, *LEDGER_COLS)
+    assert streamed.select(cols).exceptAll(batch.select(cols)).count() == 0
