@@ -163,3 +163,21 @@ def test_encoded_records_decode_to_the_same_rows(spark, folder):
                              (wire.decode_reorders, reorders)):
         cols = original.columns
         assert rows(decode(again), *cols) == rows(original, *cols)
+
+
+def test_window_counts_add_up_to_all_time_counts(spark, folder):
+    from shopflow.plans import reports as R
+    per_window = R.sales_by_item_window(spark, folder).groupBy("item").agg(F.sum("n_sales").alias("n"))
+    all_time = R.sales_by_item(spark, folder).select("item", F.col("n_sales").alias("n"))
+    assert rows(per_window, "item", "n") == rows(all_time, "item", "n")
+
+
+def test_plans_stay_in_the_jvm_without_cartesian_products(spark, folder):
+    from shopflow.plans import reports as R
+    jobs = [R.topic_key_counts, R.financial_summary, R.sales_by_item_window, R.top_item, R.max_price_retained,
+            R.price_counts_window, C.purchase_item_lookup, C.price_check, C.price_reorders, C.price_at_purchase,
+            C.shipment_item_lookup, L.stock_reconciliation, L.customer_outcomes, L.stockout_spans]
+    for job in jobs:
+        plan = job(spark, folder)._jdf.queryExecution().executedPlan().toString()
+        for node in ("CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "MapInArrow", "FlatMapGroupsInPandas"):
+            assert node not in plan, (job.__name__, node)
