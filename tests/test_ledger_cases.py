@@ -252,3 +252,17 @@ def test_a_name_on_two_ids_is_restocked_on_the_smaller(spark, tables):
     assert got == [(1, 5, "restocked", 5), (2, 10, "created", 2), (3, 9, "accepted", 1), (4, 10, "accepted", 1)]
     upserted = rows(L.stock_reconciliation(spark, folder), "item_id", "final_stock", "balanced")
     assert upserted == [(3, 0, True), (5, 5, True), (9, 1, True), (10, 1, True)]
+
+
+def test_item_state_carries_across_arrow_batches(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    cols = ("seq", "step", "item_id", "outcome", "unit_price", "stock_after", "reorder_qty", "order_seq")
+    whole = rows(L.inventory_ledger(spark, folder), *cols)
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "3")
+        chopped = rows(L.inventory_ledger(spark, folder), *cols)
+    finally:
+        spark.conf.set(key, before)
+    assert chopped == whole and len(whole) > 0
