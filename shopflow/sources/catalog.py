@@ -36,9 +36,13 @@ def read_items_jdbc(spark: SparkSession, url: str, table: str = "items",
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in ITEMS_STORED.fields])
 
 
-def write_items_jdbc(items: DataFrame, url: str, table: str = "items", mode: str = "overwrite",
+def write_items_jdbc(items: DataFrame, url: str, table: str = "items", mode: str = "errorifexists",
                      properties: dict | None = None) -> None:
-    """Write an item table to a relational store."""
+    """Write an item table to a relational store.
+
+    By default an existing table is left alone and the write fails; pass
+    ``mode="append"`` or ``mode="overwrite"`` to add to or replace it.
+    """
     (items.write.format("jdbc").options(url=url, dbtable=table, **(properties or {}))
      .option("createTableColumnTypes", "item VARCHAR(4000)")
      .mode(mode).save())
