@@ -266,3 +266,14 @@ def test_item_state_carries_across_arrow_batches(spark):
     finally:
         spark.conf.set(key, before)
     assert chopped == whole and len(whole) > 0
+
+
+def test_null_opening_values_compare_as_false(spark, tables):
+    folder = tables(items=[(1, "prod A", None, None, 10), (2, "prod B", 2.0, 3, None)],
+                    purchases=[(1, 1, "1$99.0$5$c"), (2, 2, "2$2.0$3$c"), (3, 3, "2$2.0$1$c")],
+                    shipments=[(4, 4, "prod A$2$1")])
+    got = rows(L.inventory_ledger(spark, folder), "seq", "item_id", "outcome", "unit_price", "stock_after",
+               "reorder_qty")
+    # No list price: no price check; no stock: nothing is above it; no initial stock: never low.
+    assert got == [(1, 1, "accepted", None, None, None), (2, 2, "accepted", D("2"), 0, None),
+                   (3, 2, "backordered", D("2"), 0, None), (4, 1, "restocked", D("1.3"), None, None)]
