@@ -164,6 +164,8 @@ def test_supplier_ships_each_reorder_once_across_a_restart(spark, tmp_path):
     assert rows(shipped, "seq", "unit_cost") == rows(want, "seq", "unit_cost")
     published = rows(read_topic_storage(spark, f"{out}/topics", "shipments-topic"), "seq", "value")
     assert published == [(1, "prod A$5$2.0"), (3, "prod A$2$2.0")]
+    quarantined = rows(spark.read.parquet(f"{out}/quarantine"), "seq", "value", "reason")
+    assert quarantined == [(5, "prod A$x", "bad_number")]
 
 
 def test_window_count_stream_ends_at_the_batch_counts(spark):
