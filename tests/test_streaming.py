@@ -294,3 +294,24 @@ def test_stream_ledger_equals_batch_on_dirty_tables(spark):
     cols = batch.columns
     assert rows(streamed, *LEDGER_COLS) == rows(batch, *LEDGER_COLS)
     assert streamed.select(cols).exceptAll(batch.select(cols)).count() == 0
+
+
+def test_shop_order_batch_delivers_every_output(spark, tables, tmp_path):
+    golden = dict(GOLDEN)
+    golden["purchases"] = GOLDEN["purchases"] + [(120, 300, "1$13.0$0$c9")]  # a made-up damaged record
+    folder = tables(**golden)
+    out = str(tmp_path) + "-run"
+    ledger = shop.run_shop_order_batch(spark, folder, out)
+    assert rows(ledger, *LEDGER_COLS) == rows(L.inventory_ledger(spark, folder), *LEDGER_COLS)
+    assert rows(spark.read.parquet(f"{out}/quarantine"), "seq", "reason") == [(120, "bad_quantity")]
+    assert rows(spark.read.parquet(f"{out}/item_keys"), "item_id", "item") == [(1, "prod A"), (2, "prod B")]
+    from shopflow.sources.sinks import table_versions
+    assert table_versions(spark, f"{out}/items") == [1, 2]
+    assert read_latest_version(spark, f"{out}/items", 1).count() == 0
+    assert rows(read_latest_version(spark, f"{out}/items"), "item_id", "stock") == [(1, 14), (2, 0)]
+    topics = read_topic_storage(spark, f"{out}/topics")
+    counts = dict(rows(topics.groupBy("topic").count(), "topic", "count"))
+    assert counts["my-reply-topic"] == counts["max-topic"] == counts["profit-topic"] == 6
+    assert counts["reorder-topic"] == 5
+    assert "my-reply-topic-c3" not in counts  # its only purchase is still waiting, so no reply yet
+    assert counts["my-reply-topic-c1"] == 3 and counts["my-reply-topic-c2"] == 5
