@@ -156,7 +156,8 @@ def stock_reconciliation(items: DataFrame, ledger: DataFrame, upserted: DataFram
                    F.coalesce("sold", F.lit(0)).cast("bigint").alias("sold"),
                    "final_stock",
                    F.coalesce("waiting_units", F.lit(0)).cast("bigint").alias("waiting_units")))
-    return out.withColumn("balanced", (F.col("opening_stock") + F.col("shipped") - F.col("sold")) == F.col("final_stock"))
+    balanced = (F.col("opening_stock") + F.col("shipped") - F.col("sold")) == F.col("final_stock")
+    return out.withColumn("balanced", balanced)
 
 
 def backorder_wait_by_item(released: DataFrame, still_open: DataFrame) -> DataFrame:
