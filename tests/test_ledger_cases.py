@@ -277,3 +277,20 @@ def test_null_opening_values_compare_as_false(spark, tables):
     # No list price: no price check; no stock: nothing is above it; no initial stock: never low.
     assert got == [(1, 1, "accepted", None, None, None), (2, 2, "accepted", D("2"), 0, None),
                    (3, 2, "backordered", D("2"), 0, None), (4, 1, "restocked", D("1.3"), None, None)]
+
+
+def test_retention_boundary_and_latest_window(spark, tables):
+    def price_rec(seq, sec, price):
+        return (seq, sec, "max-topic", f"prod A${price}", f"prod A${price}")
+
+    day = 86400
+    # Windows: [0, 2 min) ends exactly one day before the latest record; [2 min, 4 min) ends later.
+    folder = tables(feeds=[price_rec(1, 60, "5.0"), price_rec(2, 150, "7.0"), price_rec(3, day + 120, "6.0")])
+    feeds = inputs.sale_feeds(spark, folder)
+    as_of = feeds.select("ts")
+    windows = win.max_price_window(feeds)
+    kept = rows(win.retained(windows, as_of), "window_start", "max_price")
+    assert [(w.day, w.hour, w.minute, p) for w, p in kept] == [(1, 0, 2, D("7")), (2, 0, 2, D("6"))]
+    assert rows(win.max_price_retained(windows, as_of), "item", "max_price") == [("prod A", D("7"))]
+    latest = rows(win.max_price_latest_window(windows, as_of), "window_start", "max_price")
+    assert [(w.day, w.minute, p) for w, p in latest] == [(2, 2, D("6"))]
