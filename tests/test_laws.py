@@ -181,3 +181,14 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(spark, folder):
         plan = job(spark, folder)._jdf.queryExecution().executedPlan().toString()
         for node in ("CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "MapInArrow", "FlatMapGroupsInPandas"):
             assert node not in plan, (job.__name__, node)
+
+
+def test_report_4_over_all_reorders_adds_owner_and_automatic(spark, folder, ledger):
+    from shopflow.operators import reports as rep
+    every = L.avg_reorder_qty_all(spark, folder)
+    owner = rep.avg_reorder_qty(inputs.owner_reorders(spark, folder))
+    automatic = rep.avg_reorder_qty(views.ledger_reorders(ledger))
+    both = owner.unionByName(automatic).groupBy("item").agg(F.sum("n_reorders").alias("n"),
+                                                            F.sum("total_qty").alias("t"))
+    assert rows(every, "item", "n_reorders", "total_qty") == rows(both, "item", "n", "t")
+    assert every.where(F.expr("avg_qty != total_qty div n_reorders")).count() == 0
