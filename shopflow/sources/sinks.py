@@ -92,6 +92,19 @@ def ensure_folder(spark: SparkSession, location: str) -> None:
         fs.mkdirs(path)
 
 
+def complete_parts(spark: SparkSession, location: str, column: str) -> list[int]:
+    """Numbers N of the finished parts `column=N` under `location` (their write left a _SUCCESS marker)."""
+    fs, path, jvm = _fs(spark, location)
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        m = re.fullmatch(rf"{re.escape(column)}=(\d+)", status.getPath().getName())
+        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(m.group(1)))
+    return sorted(found)
+
+
 def _versions(spark: SparkSession, location: str) -> list[int]:
     fs, path, jvm = _fs(spark, location)
     if not fs.exists(path):

@@ -3,9 +3,9 @@
 Two styles, both checkpointed and readable while running:
 
 * Spark's own streaming aggregation (state store, update mode), each batch's
-  changed keys upserted into a live table: :func:`live_report`,
-  :func:`financial_summary_stream`, :func:`topic_key_counts_stream`,
-  :func:`windowed_sales_stream`.
+  changed keys appended to a change log (:func:`live_report`,
+  :func:`topic_key_counts_stream`) or merged into a live table
+  (:func:`financial_summary_stream`, :func:`windowed_sales_stream`).
 * One stream feeding all eight reports (:func:`reporting_service`): each
   micro-batch is reduced to partial aggregates that merge into the stored
   ones (counts and sums add, maxima take the max), so one pass over the
@@ -28,7 +28,9 @@ from shopflow.sources.sinks import (
     append_topic_records, read_latest_version, save_table, table_versions, write_versioned,
 )
 from shopflow.sources.topics import stream_topic_table
-from shopflow.streaming.live_table import snapshot, upserter, windowed_snapshot, windowed_upserter
+from shopflow.streaming.live_table import (
+    changelog_sink, changelog_snapshot, snapshot, upserter, windowed_snapshot, windowed_upserter,
+)
 from shopflow.streaming.runner import run_available
 
 _SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}
@@ -47,8 +49,9 @@ def _stream(spark: SparkSession, paths: list[str]) -> DataFrame:
 def live_report(spark: SparkSession, feed_path: str, folder: str) -> DataFrame:
     """Report 2 kept current from the sale-count feed; returns the current snapshot."""
     counts = rep.sales_by_item(wire.decode_sale_feeds(_stream(spark, [feed_path])))
-    run_available(counts, f"{folder}/checkpoint", upserter(f"{folder}/table", ["item"]))
-    return snapshot(spark, f"{folder}/table")
+    run_available(counts, f"{folder}/checkpoint", changelog_sink(f"{folder}/changes"))
+    empty = spark.createDataFrame([], "item string, n_sales bigint")
+    return changelog_snapshot(spark, f"{folder}/changes", ["item"], empty)
 
 
 def financial_summary_stream(spark: SparkSession, feed_path: str, shipment_path: str, folder: str) -> DataFrame:
@@ -68,8 +71,9 @@ def financial_summary_stream(spark: SparkSession, feed_path: str, shipment_path:
 def topic_key_counts_stream(spark: SparkSession, paths: list[str], folder: str) -> DataFrame:
     """Running record counts per (topic, key) over every shop topic."""
     counts = rep.topic_key_counts(_stream(spark, paths))
-    run_available(counts, f"{folder}/checkpoint", upserter(f"{folder}/table", ["topic", "key"]))
-    return snapshot(spark, f"{folder}/table")
+    run_available(counts, f"{folder}/checkpoint", changelog_sink(f"{folder}/changes"))
+    empty = spark.createDataFrame([], "topic string, key string, n bigint")
+    return changelog_snapshot(spark, f"{folder}/changes", ["topic", "key"], empty)
 
 
 def windowed_sales_stream(spark: SparkSession, feed_path: str, folder: str,
