@@ -315,3 +315,18 @@ def test_shop_order_batch_delivers_every_output(spark, tables, tmp_path):
     assert counts["reorder-topic"] == 5
     assert "my-reply-topic-c3" not in counts  # its only purchase is still waiting, so no reply yet
     assert counts["my-reply-topic-c1"] == 3 and counts["my-reply-topic-c2"] == 5
+
+
+def test_change_log_reads_only_finished_batches(spark, tmp_path):
+    from shopflow.streaming.live_table import changelog_sink, changelog_snapshot
+    log = str(tmp_path / "changes")
+    sink = changelog_sink(log)
+    sink(spark.createDataFrame([("prod A", 1), ("prod B", 2)], "item string, n_sales bigint"), 0)
+    sink(spark.createDataFrame([("prod A", 3)], "item string, n_sales bigint"), 1)
+    empty = spark.createDataFrame([], "item string, n_sales bigint")
+    assert rows(changelog_snapshot(spark, log, ["item"], empty), "item", "n_sales") == [("prod A", 3), ("prod B", 2)]
+    # A batch still being written has no finish marker yet and is left out.
+    sink(spark.createDataFrame([("prod B", 9)], "item string, n_sales bigint"), 2)
+    os.remove(f"{log}/batch=2/_SUCCESS")
+    assert rows(changelog_snapshot(spark, log, ["item"], empty), "item", "n_sales") == [("prod A", 3), ("prod B", 2)]
+    assert changelog_snapshot(spark, str(tmp_path / "none"), ["item"], empty).count() == 0
