@@ -144,3 +144,13 @@ def read_latest_version(spark: SparkSession, location: str, version: int | None
 def table_versions(spark: SparkSession, location: str) -> list[int]:
     """The complete versions of a versioned table, oldest first."""
     return _versions(spark, location)
+
+
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write one small file from the Spark driver, on any file system Spark reaches."""
+    fs, path, _ = _fs(spark, location)
+    out = fs.create(path)
+    try:
+        out.write(content)
+    finally:
+        out.close()
