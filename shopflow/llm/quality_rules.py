@@ -25,6 +25,8 @@ from shopflow.llm.words import WordCodes, arrow_schema, slices, window_hashes, w
 from shopflow.session import job_folder
 from shopflow.sources.sinks import save_table
 
+# Stands for one token; larger than any id of the first vocabulary.
+TOKEN_MARK = b"\xff\xff"
 BLANKS = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
@@ -82,29 +84,32 @@ def measure_documents(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
             model_file=os.path.join(tokenizer_dir, "piece_bpe_32k.model"))
         tokens = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
         is_byte = np.array([pieces.is_byte(i) for i in range(pieces.get_piece_size())])
-        piece_ids = WordCodes(lambda words: [array("H", x).tobytes() for x in pieces.encode(words, num_threads=1)])
-        # One zero byte per token, so that the length of a text's code is its token count.
-        token_marks = WordCodes(lambda words: [
-            bytes(len(x)) for x in tokens.encode_batch_fast([" " + w for w in words], add_special_tokens=False)])
 
+        # A word's code: its ids under the first vocabulary, then a mark for each token under the second.
+        def encode(words: list[bytes]) -> list[bytes]:
+            texts = [w.decode() for w in words]
+            second = tokens.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)
+            return [array("H", a).tobytes() + TOKEN_MARK * len(b)
+                    for a, b in zip(pieces.encode(texts, num_threads=1), second, strict=True)]
+
+        codes = WordCodes(encode)
         for part in slices(batches):
             texts = [t or "" for t in part["text"].to_pylist()]
             split = [t.encode().split() for t in texts]
-            words = [[w.decode() for w in x] for x in split]
             rows = []
-            for doc_id, lang, text, found, ids, marks in zip(
-                    part["doc_id"].to_pylist(), part["lang"].to_pylist(), texts, split,
-                    piece_ids.join(words), token_marks.join(words), strict=True):
+            for doc_id, lang, text, found, packed in zip(
+                    part["doc_id"].to_pylist(), part["lang"].to_pylist(), texts, split, codes.join(split), strict=True):
                 lines = [x for x in text.split("\n") if x.strip(BLANKS)]
                 chars = len(text) - sum(map(text.count, BLANKS))
                 row = {"doc_id": doc_id, "n_words": len(found), "word_chars": chars,
                        "n_symbols": sum(map(text.count, SYMBOLS)), "n_dup_lines": len(lines) - len(set(lines)),
                        "n_repeat_words": repeated_words(word_hashes(found))}
-                if ids and marks:
-                    own = np.frombuffer(ids, np.uint16)
+                both = np.frombuffer(packed, np.uint16)
+                own = both[both < len(is_byte)]
+                if 0 < len(own) < len(both):
                     row |= {"band": lang if lang is not None else script_of(text),
                             "size_class": len(own).bit_length(), "chars_per_piece": chars / len(own),
-                            "chars_per_token": chars / len(marks), "fallback_share": float(is_byte[own].mean()),
+                            "chars_per_token": chars / (len(both) - len(own)), "fallback_share": float(is_byte[own].mean()),
                             "token_entropy": _entropy(own)}
                 rows.append(row)
             yield pa.RecordBatch.from_pylist(rows, schema=schema)

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm.bpe_lexicon import decode_documents, encode_documents
+from shopflow.llm.fingerprints import fingerprints_of_edits
+from shopflow.llm.language import identify_language, learn_profiles
+from shopflow.llm.line_dedup import dedup_lines
 from shopflow.llm.ngram_join import ngram_components
+from shopflow.llm.packing import place_pieces, token_pieces
+from shopflow.llm.personal_data import personal_data
+from shopflow.llm.quality_model import quality_scores
 from shopflow.llm.quality_rules import quality_rules
 from shopflow.llm.token_counts import token_counts
 
@@ -44,3 +50,49 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, with a fifth of them held out from learning."""
+    docs = _documents(spark, tables_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    found = identify_language(docs, learn_profiles(docs.where(~held_out)))
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint beside that of an edited form and the next document's."""
+    return fingerprints_of_edits(_documents(spark, tables_dir))
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every piece of every document stands in the packed training sequences."""
+    pieces = token_pieces(_documents(spark, tables_dir), os.path.join(_tokenizer_dir(), "word_bpe_49k.json"))
+    return place_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    found = personal_data(_documents(spark, tables_dir).select("doc_id", "text")).select("doc_id", "spans")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    base = ("email", "ip", "card", "phone")
+    return found.select(
+        "doc_id", *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of(*base)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without the lines that repeat an earlier one."""
+    return dedup_lines(_documents(spark, tables_dir)).select("doc_id", "text", "lines_dropped")
+
+
+def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The learnt quality of every document."""
+    return quality_scores(_documents(spark, tables_dir))

@@ -48,16 +48,16 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
 class WordCodes(dict):
     """Encoded form of each word seen, so that a frequent word is tokenised once per task.
 
-    `encode` turns a list of words into a list of byte strings.  When the table
+    `encode` turns a list of words (all strings or all bytes) into a list of byte strings.  When the table
     holds `limit` words it is emptied and refilled, which bounds its memory and
     changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 500_000):
+    def __init__(self, encode: Callable[[list], list[bytes]], limit: int = 500_000):
         super().__init__()
         self.encode, self.limit = encode, limit
 
-    def join(self, texts_words: list[list[str]]) -> list[bytes]:
+    def join(self, texts_words: list[list]) -> list[bytes]:
         """The codes of each text's words, one after the other."""
         unseen = list(set().union(*texts_words).difference(self))
         if len(self) + len(unseen) > self.limit:
