@@ -209,9 +209,11 @@ def ngram_components(docs: DataFrame, width: int = NGRAM_WORDS, percent: int = M
     groups = 1 + total * (100 - percent) // 100 // GROUP_KEYS
     shared = save_table(_shared_starts(docs, ranks, groups, width, percent), f"{folder}/shared")
 
-    # First each set and the partner it shares most keys with, among the smallest sets of its keys.
-    hubs = shared.groupBy("key").agg(F.min_by(F.struct("set", "size", "depth"), "set").alias("hub")).select("key", "hub.*")
-    tied = (shared.alias("b").join(hubs.alias("a"), "key").where("a.set < b.set").where(_possible(percent))
+    # First each set and the partner it shares most keys with.  A key's partner is the set in which it
+    # comes first: that set has the fewest n-grams of its own, so it lies in the middle of its copies.
+    hubs = shared.groupBy("key").agg(F.min_by(F.struct("set", "size", "depth"), F.struct("depth", "set")).alias("hub"))
+    tied = (shared.alias("b").join(hubs.select("key", "hub.*").alias("a"), "key").where("a.set != b.set")
+            .where(_possible(percent))
             .groupBy(F.col("b.set").alias("b"), F.col("a.set").alias("a")).count()
             .groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b"))
     tied = save_table(tied, f"{folder}/tied")
@@ -245,7 +247,8 @@ def ngram_components(docs: DataFrame, width: int = NGRAM_WORDS, percent: int = M
                   F.max(F.col("a.size") + F.col("b.size")).alias("sizes")))
     # Beyond their starts two sets share at most what the larger one has left there.
     pairs = pairs.where(f"possible and (n + size * {percent} div 100 + 1) * {100 + percent} >= {percent} * sizes").select("a", "b")
-    pairs = save_table(pairs.join(tied, ["a", "b"], "left_anti"), f"{folder}/pairs")
+    done = tied.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    pairs = save_table(pairs.join(done, ["a", "b"], "left_anti"), f"{folder}/pairs")
     second = _verified(pairs, with_keys(pairs, "pair-keys"), percent)
     links = save_table(first.unionByName(second), f"{folder}/links")
     joined = connected_components(links, f"{folder}/components")

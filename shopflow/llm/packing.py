@@ -11,8 +11,10 @@ sequences found anywhere, until one island is left.
 from __future__ import annotations
 
 import random
+from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from shopflow.llm.token_counts import byte_letters
 from shopflow.llm.words import WordCodes, arrow_schema, slices
 from shopflow.session import job_folder
 from shopflow.sources.sinks import save_table
@@ -57,7 +60,21 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKE
         def ids(texts: list[str]) -> list[bytes]:
             return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-        codes = WordCodes(lambda words: ids([w.decode() for w in words]))
+        def merged(words: list[bytes]) -> list[bytes]:
+            """The ids of each word.  Words of small letters, with or without marks after them, need merging only."""
+            found, others = {}, []
+            for packed in words:
+                word = packed.decode()
+                core = word.rstrip(".,;:!?")
+                if core.isalpha() and (core.isascii() or (core == core.lower() and is_normalized("NFC", core))) and lower:
+                    tokens = merge(byte_letters(core)) + (merge(word[len(core):]) if len(core) < len(word) else [])
+                    found[packed] = array("I", [t.id for t in tokens]).tobytes()
+                else:
+                    others.append(packed)
+            found |= zip(others, ids([w.decode() for w in others]), strict=True)
+            return [found[w] for w in words]
+
+        merge, codes = tokenizer.model.tokenize, WordCodes(merged)
         for part in slices(batches):
             texts = [t or "" for t in part["text"].to_pylist()]
             plain = [t.encode().lower() if lower else t.encode() for t in texts]

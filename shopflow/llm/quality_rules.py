@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.llm.token_counts import WORD, byte_letters
 from shopflow.llm.words import WordCodes, arrow_schema, slices, window_hashes, word_hashes
 from shopflow.session import job_folder
 from shopflow.sources.sinks import save_table
@@ -83,14 +84,14 @@ def measure_documents(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
         pieces = sentencepiece.SentencePieceProcessor(
             model_file=os.path.join(tokenizer_dir, "piece_bpe_32k.model"))
         tokens = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+        merge = tokens.model.tokenize
         is_byte = np.array([pieces.is_byte(i) for i in range(pieces.get_piece_size())])
 
         # A word's code: its ids under the first vocabulary, then a mark for each token under the second.
         def encode(words: list[bytes]) -> list[bytes]:
             texts = [w.decode() for w in words]
-            second = tokens.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)
-            return [array("H", a).tobytes() + TOKEN_MARK * len(b)
-                    for a, b in zip(pieces.encode(texts, num_threads=1), second, strict=True)]
+            return [array("H", ids).tobytes() + TOKEN_MARK * sum(len(merge(byte_letters(part))) for part in WORD.findall(" " + t))
+                    for ids, t in zip(pieces.encode(texts, num_threads=1), texts, strict=True)]
 
         codes = WordCodes(encode)
         for part in slices(batches):

@@ -33,7 +33,7 @@ _HIDDEN = [*range(33), *range(127, 161), 173]
 BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
 
 
-def _letters(word: str) -> str:
+def byte_letters(word: str) -> str:
     """A word in the letters of the vocabulary, one per byte."""
     if word[0] == " " and word[1:].isalpha() and word.isascii():
         return chr(BYTE_LETTERS[32]) + word[1:]
@@ -72,7 +72,7 @@ class PrefixCounter:
         tokens, fits, follows = self.tokens, self.fits, self._follows
         found, before, last, count = {}, "", [""], [0]
         for word in sorted(words):
-            letters = word if word.isalpha() and word.isascii() else _letters(word)
+            letters = word if word.isalpha() and word.isascii() else byte_letters(word)
             size, shared = len(letters), 0
             while shared < size and letters[shared] == before[shared:shared + 1]:
                 shared += 1
