@@ -18,7 +18,7 @@ CARD = r"[0-9](?:[ -]?+[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 IBAN = r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"
 NATIONAL_ID = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
-LOCAL_PHONE = r"(?<![0-9+) -])\(?[0-9]{3}\)?[ -][0-9]{3}-[0-9]{4}(?![0-9-])"
+LOCAL_PHONE = r"(?<![0-9+() -])\(?[0-9]{3}\)?[ -][0-9]{3}-[0-9]{4}(?![0-9-])"
 
 IP_IN_RANGE = r"^(?:0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9]?)(?:\.|$)){4}$"
 
@@ -92,6 +92,13 @@ def _spans(text: Column, kind: str, pattern: str) -> Column:
     return F.when(text.rlike(pattern), F.filter(found, lambda s: s["score"] >= MIN_SCORE)).otherwise(none)
 
 
+def all_spans(text: Column) -> Column:
+    """The spans of every kind in a text, in the order of KINDS."""
+    text = F.coalesce(text.cast("string"), F.lit(""))
+    patterns = (EMAIL, IP, CARD, PHONE, IBAN, NATIONAL_ID, LOCAL_PHONE)
+    return F.concat(*(_spans(text, kind, pattern) for kind, pattern in zip(KINDS, patterns, strict=True)))
+
+
 def personal_data(docs: DataFrame) -> DataFrame:
     """Add to `docs` (with `text`) the column `spans`: personal data by kind, then by place.
 
@@ -105,19 +112,18 @@ def personal_data(docs: DataFrame) -> DataFrame:
     columns are kept (a column named `spans` is replaced), and an empty table
     gives an empty result.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    patterns = dict(zip(KINDS, (EMAIL, IP, CARD, PHONE, IBAN, NATIONAL_ID, LOCAL_PHONE), strict=True))
-    return docs.withColumn("spans", F.concat(*(_spans(text, kind, p) for kind, p in patterns.items())))
+    return docs.withColumn("spans", all_spans(F.col("text")))
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """Replace each span of personal data in `text` by its kind in brackets, such as `[EMAIL]`.
 
     Overlapping spans are replaced together under the kind that starts first.
-    Texts without personal data, null ones included, stay as they are.
+    Texts without personal data, null ones included, and all other columns
+    stay as they are.
     """
     text = F.col("text")
-    ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    ordered = F.array_sort(F.transform("_spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
 
     def replace(state: Column, span: Column) -> Column:
@@ -129,4 +135,5 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     masked = F.aggregate(ordered, start, replace, lambda state: F.concat(
         F.array_join(state["out"], ""), F.substring(text, state["at"] + 1, F.length(text))))
-    return personal_data(docs).withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(text)).drop("spans")
+    return docs.withColumn("_spans", all_spans(text)).withColumn(
+        "text", F.when(F.size("_spans") > 0, masked).otherwise(text)).drop("_spans")
