@@ -16,9 +16,10 @@ from shopflow.schemas import MONEY, MONEY_SUM
 MONEY_TEXT = MONEY_SUM
 
 # An integer field: optional minus sign and digits, nothing else (no blanks).
-INTEGER_PATTERN = r"^-?[0-9]+$"
+# `\z` is the very end; `$` would also allow a final line break.
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 # A money field: unsigned decimal text with optional exponent ("13.0", "1.0E7").
-NUMBER_PATTERN = r"^[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
 
 
 def fields(value: Column) -> Column:

@@ -94,8 +94,8 @@ def low_stock_reorders(checked: DataFrame, threshold: float = LOW_STOCK_THRESHOL
 
 
 def marked_up(cost, markup: Decimal | str = MARKUP):
-    """unit cost times the markup, rounded half up to four places."""
-    return F.round(cost * F.lit(Decimal(str(markup))), 4).cast(MONEY)
+    """unit cost times the markup, rounded half up to four places; null if it is too large for money."""
+    return F.round(cost * F.lit(Decimal(str(markup))), 4).try_cast(MONEY)
 
 
 def markup_prices(shipments: DataFrame, markup: Decimal | str = MARKUP) -> DataFrame:

@@ -53,6 +53,14 @@ _ARROW_OUT = pa.schema([
 ])
 
 
+def _fitting(values: list, kind: pa.DataType) -> pa.Array:
+    """An Arrow column of the values, null where one is too large for the type."""
+    try:
+        return pa.array(values, type=kind)
+    except (OverflowError, pa.ArrowInvalid):
+        return pa.array([v if not isinstance(v, int) or -2**63 <= v < 2**63 else None for v in values], type=kind)
+
+
 def to_units(c):
     """Money as integer ten-thousandths, the fold's exact unit."""
     return (c * F.lit(UNITS)).cast("bigint")
@@ -127,7 +135,7 @@ def make_fold(tolerance_units: int, threshold: float):
                     rules.shipment(state, seq, ts, name, qty, price, emit)
             columns = list(zip(*out_rows)) if out_rows else [[] for _ in _OUT_NAMES]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(list(c), type=f.type) for c, f in zip(columns, _ARROW_OUT)], schema=_ARROW_OUT)
+                [_fitting(list(c), f.type) for c, f in zip(columns, _ARROW_OUT)], schema=_ARROW_OUT)
 
     return fold
 

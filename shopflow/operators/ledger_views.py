@@ -27,7 +27,7 @@ def ledger_sales(ledger: DataFrame) -> DataFrame:
     """Every immediate (accepted) and released sale, with amount = unit_price * qty."""
     return (ledger.where(F.col("outcome").isin(*SALE_OUTCOMES))
             .select("seq", "step", "ts", "order_seq", "item_id", "item", "customer", "qty", "unit_price",
-                    (F.col("unit_price") * F.col("qty")).cast(MONEY).alias("amount")))
+                    (F.col("unit_price") * F.col("qty")).try_cast(MONEY).alias("amount")))
 
 
 def ledger_reorders(ledger: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def released_backorders(ledger: DataFrame) -> DataFrame:
     return (ledger.where(F.col("outcome") == "released")
             .join(ordered, "order_seq", "inner")
             .select("order_seq", "item_id", "item", "customer", "qty", "unit_price",
-                    (F.col("unit_price") * F.col("qty")).cast(MONEY).alias("amount"),
+                    (F.col("unit_price") * F.col("qty")).try_cast(MONEY).alias("amount"),
                     "ordered_ts", F.col("ts").alias("released_ts"), F.col("seq").alias("released_seq"), "step"))
 
 

@@ -60,7 +60,11 @@ def total_revenue(feeds: DataFrame) -> DataFrame:
 
 def _summary(revenue, expenses):
     profit = (revenue - expenses).cast(MONEY_SUM)
-    roi = F.when(expenses != 0, F.round(F.try_divide(profit * F.lit(100), expenses), 2)).cast("decimal(38,2)")
+    # Hundredths of a percent, rounded half away from zero.  Taking the remainder off first makes the
+    # division exact, so nothing is rounded twice.
+    doubled = F.abs(profit) * F.lit(20000) + expenses
+    hundredths = F.try_divide(doubled - F.try_mod(doubled, expenses * F.lit(2)), expenses * F.lit(2))
+    roi = F.when(expenses != 0, F.when(profit < 0, -hundredths).otherwise(hundredths) / F.lit(100)).cast("decimal(38,2)")
     return revenue.cast(MONEY_SUM).alias("revenue"), expenses.cast(MONEY_SUM).alias("expenses"), \
         profit.alias("profit"), roi.alias("roi_pct")
 

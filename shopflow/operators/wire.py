@@ -84,9 +84,9 @@ def reorder_reason(value: Column) -> Column:
 _INT = "-?[0-9]+"
 _NUM = "[0-9]+(?:[.][0-9]+)?(?:[eE][-+]?[0-9]+)?"
 _TEXT = "[^$]+"
-PURCHASE_SHAPE = f"^{_INT}[$]{_NUM}[$]{_INT}[$]{_TEXT}$"
-SHIPMENT_SHAPE = f"^{_TEXT}[$]{_INT}[$]{_NUM}$"
-REORDER_SHAPE = f"^{_TEXT}[$]{_INT}$"
+PURCHASE_SHAPE = f"^{_INT}[$]{_NUM}[$]{_INT}[$]{_TEXT}\\z"
+SHIPMENT_SHAPE = f"^{_TEXT}[$]{_INT}[$]{_NUM}\\z"
+REORDER_SHAPE = f"^{_TEXT}[$]{_INT}\\z"
 
 
 def _shaped(messages: DataFrame, shape: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -55,9 +54,22 @@ def storage_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def file_system(spark: SparkSession, location: str):
+    """The Hadoop file system that holds `location`, the path there, and the JVM."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
+
+
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether a path is a folder, on any file system Spark reaches."""
+    fs, path, _ = file_system(spark, location)
+    return fs.exists(path) and fs.getFileStatus(path).isDirectory()
+
+
 def job_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the storage root for one run of `job`."""
-    path = f"{storage_root(spark)}/shopflow/{job}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    location = f"{storage_root(spark)}/shopflow/{job}-{uuid.uuid4().hex[:12]}"
+    fs, path, _ = file_system(spark, location)
+    fs.mkdirs(path)
+    return location

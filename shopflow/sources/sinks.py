@@ -25,6 +25,7 @@ from shopflow.schemas import (
     MESSAGE_COLUMNS, MESSAGES, PURCHASES_TOPIC, REORDER_TOPIC, REPLY_TOPIC_PREFIX, SALE_AMOUNT_TOPIC,
     SALE_COUNT_TOPIC, SALE_PRICE_TOPIC, SHIPMENTS_TOPIC, WINDOW_COUNT_TOPIC, WINDOW_PRICE_COUNT_TOPIC,
 )
+from shopflow.session import file_system
 
 # Topics that get a directory of their own.
 OWN_DIR_TOPICS = (PURCHASES_TOPIC, SHIPMENTS_TOPIC, REORDER_TOPIC, SALE_COUNT_TOPIC, SALE_PRICE_TOPIC,
@@ -79,22 +80,16 @@ def read_topic_storage(spark: SparkSession, location: str, topic: str | None = N
     return df.select(*MESSAGE_COLUMNS).distinct()
 
 
-def _fs(spark: SparkSession, location: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
-
-
 def ensure_folder(spark: SparkSession, location: str) -> None:
     """Create a folder (and its parents) if it is missing, on any file system Spark reaches."""
-    fs, path, _ = _fs(spark, location)
+    fs, path, _ = file_system(spark, location)
     if not fs.exists(path):
         fs.mkdirs(path)
 
 
 def complete_parts(spark: SparkSession, location: str, column: str) -> list[int]:
     """Numbers N of the finished parts `column=N` under `location` (their write left a _SUCCESS marker)."""
-    fs, path, jvm = _fs(spark, location)
+    fs, path, jvm = file_system(spark, location)
     if not fs.exists(path):
         return []
     found = []
@@ -106,7 +101,7 @@ def complete_parts(spark: SparkSession, location: str, column: str) -> list[int]
 
 
 def _versions(spark: SparkSession, location: str) -> list[int]:
-    fs, path, jvm = _fs(spark, location)
+    fs, path, jvm = file_system(spark, location)
     if not fs.exists(path):
         return []
     found = []
@@ -148,7 +143,7 @@ def table_versions(spark: SparkSession, location: str) -> list[int]:
 
 def write_file(spark: SparkSession, location: str, content: bytes) -> None:
     """Write one small file from the Spark driver, on any file system Spark reaches."""
-    fs, path, _ = _fs(spark, location)
+    fs, path, _ = file_system(spark, location)
     out = fs.create(path)
     try:
         out.write(content)

@@ -8,12 +8,11 @@ Everything is read with the declared schema; nothing is inferred.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.schemas import MESSAGE_COLUMNS, MESSAGES
+from shopflow.session import is_folder
 
 # Table name of each kind of topic record in a folder of tables.
 TOPIC_TABLES = {
@@ -88,17 +87,12 @@ def stream_topic_table(spark: SparkSession, path: str, max_files_per_trigger: in
     reader = spark.readStream.schema(MESSAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet") and not _is_dir(path):
+    if path.endswith(".parquet") and not is_folder(spark, path):
         folder, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder).select(*MESSAGE_COLUMNS)
     return reader.parquet(path).select(*MESSAGE_COLUMNS)
 
 
-def _is_dir(path: str) -> bool:
-    local = path.removeprefix("file:")
-    return os.path.isdir(local)
-
-
 def dedup_by_seq(df: DataFrame) -> DataFrame:
     """One row per seq.  Redelivered records are identical rows with one seq.
 
