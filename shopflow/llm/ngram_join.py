@@ -35,6 +35,8 @@ MIN_PERCENT = 75
 # The frequency table has one cell per value of the first CELL_BITS bits of an n-gram's hash.
 CELL_BITS = 20
 _RANK_BITS = 5
+# Rounds with one partner per set end when at most this share of them is similar enough.
+MIN_YIELD = 0.05
 # Start-of-sequence n-grams that one group of the first comparison holds, about 50 MB.
 GROUP_KEYS = 2_000_000
 
@@ -209,15 +211,6 @@ def ngram_components(docs: DataFrame, width: int = NGRAM_WORDS, percent: int = M
     groups = 1 + total * (100 - percent) // 100 // GROUP_KEYS
     shared = save_table(_shared_starts(docs, ranks, groups, width, percent), f"{folder}/shared")
 
-    # First each set and the partner it shares most keys with.  A key's partner is the set in which it
-    # comes first: that set has the fewest n-grams of its own, so it lies in the middle of its copies.
-    hubs = shared.groupBy("key").agg(F.min_by(F.struct("set", "size", "depth"), F.struct("depth", "set")).alias("hub"))
-    tied = (shared.alias("b").join(hubs.select("key", "hub.*").alias("a"), "key").where("a.set != b.set")
-            .where(_possible(percent))
-            .groupBy(F.col("b.set").alias("b"), F.col("a.set").alias("a")).count()
-            .groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b"))
-    tied = save_table(tied, f"{folder}/tied")
-
     def keys_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank = ranks.value
         for part in slices(batches):
@@ -232,26 +225,41 @@ def ngram_components(docs: DataFrame, width: int = NGRAM_WORDS, percent: int = M
         texts = docs.join(one_each.select("doc_id"), "doc_id", "left_semi")
         return save_table(texts.mapInArrow(keys_of, "set long, keys binary").dropDuplicates(["set"]), f"{folder}/{name}")
 
-    first = save_table(_verified(tied, with_keys(tied, "tied-keys"), percent), f"{folder}/first-links")
-    joined = connected_components(first, f"{folder}/first-components")
+    def grouped_by(joined: DataFrame) -> DataFrame:
+        """The shared keys with each set's component, without keys whose sets are all connected."""
+        rows = shared.join(joined.withColumnRenamed("node", "set"), "set", "left").withColumn(
+            "component", F.coalesce("component", "set"))
+        mixed = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        return rows.join(mixed.where("low < high").select("key"), "key", "left_semi")
+
+    # First each set is compared with one partner only: of one set per key, the one it shares most keys
+    # with.  In the first round a key's set is the one in which it comes first, which has the fewest
+    # n-grams of its own and so lies in the middle of its copies; later rounds pick others.
+    rows, links, done, step = shared.withColumn("component", F.col("set")), None, None, 0
+    while True:
+        first = F.struct("depth", "set") if step == 0 else F.xxhash64("set", F.lit(step))
+        hubs = rows.groupBy("key").agg(F.min_by(F.struct("set", "size", "depth", "component"), first).alias("hub"))
+        tied = (rows.alias("b").join(hubs.select("key", "hub.*").alias("a"), "key").where("a.component != b.component")
+                .where(_possible(percent)).groupBy(F.col("b.set").alias("b"), F.col("a.set").alias("a")).count()
+                .groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b"))
+        tied = save_table(tied, f"{folder}/tied-{step}")
+        found = save_table(_verified(tied, with_keys(tied, f"tied-keys-{step}"), percent), f"{folder}/links-{step}")
+        links = found if links is None else links.unionByName(found)
+        ordered = tied.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        done = ordered if done is None else done.unionByName(ordered)
+        joined = connected_components(links, f"{folder}/components-{step}")
+        rows = save_table(grouped_by(joined), f"{folder}/open-{step}")
+        if found.count() <= MIN_YIELD * tied.count():
+            break
+        step += 1
 
     # Then every pair that shares a key and is not connected yet.
-    rest = shared.join(joined.withColumnRenamed("node", "set"), "set", "left").withColumn(
-        "component", F.coalesce("component", "set"))
-    mixed = rest.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = save_table(rest.join(mixed.select("key"), "key", "left_semi"), f"{folder}/open")
-    pairs = (rest.alias("a").join(rest.alias("b"), "key")
-             .where("a.set < b.set and a.component != b.component")
-             .groupBy(F.col("a.set").alias("a"), F.col("b.set").alias("b"))
-             .agg(F.count(F.lit(1)).alias("n"), F.expr(f"bool_or({_possible(percent)})").alias("possible"), F.max(F.greatest("a.size", "b.size")).alias("size"),
-                  F.max(F.col("a.size") + F.col("b.size")).alias("sizes")))
-    # Beyond their starts two sets share at most what the larger one has left there.
-    pairs = pairs.where(f"possible and (n + size * {percent} div 100 + 1) * {100 + percent} >= {percent} * sizes").select("a", "b")
-    done = tied.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    pairs = (rows.alias("a").join(rows.alias("b"), "key")
+             .where("a.set < b.set and a.component != b.component").where(_possible(percent))
+             .select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct())
     pairs = save_table(pairs.join(done, ["a", "b"], "left_anti"), f"{folder}/pairs")
-    second = _verified(pairs, with_keys(pairs, "pair-keys"), percent)
-    links = save_table(first.unionByName(second), f"{folder}/links")
-    joined = connected_components(links, f"{folder}/components")
+    last = save_table(_verified(pairs, with_keys(pairs, "pair-keys"), percent), f"{folder}/last-links")
+    joined = connected_components(links.unionByName(last), f"{folder}/components")
 
     grouped = members.join(joined.withColumnRenamed("node", "set"), "set", "left").withColumn(
         "component", F.coalesce("component", "set"))
