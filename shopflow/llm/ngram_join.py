@@ -37,8 +37,8 @@ CELL_BITS = 20
 _RANK_BITS = 5
 # Rounds with one partner per set end when at most this share of them is similar enough.
 MIN_YIELD = 0.05
-# Start-of-sequence n-grams that one group of the first comparison holds, about 50 MB.
-GROUP_KEYS = 2_000_000
+# Start-of-sequence n-grams that one group of the first comparison holds, about 12 MB.
+GROUP_KEYS = 500_000
 
 
 def ngram_hashes(text: str | None, width: int = NGRAM_WORDS) -> np.ndarray:
@@ -71,7 +71,7 @@ def _document_sets(docs: DataFrame, width: int) -> DataFrame:
     schema = arrow_schema(columns)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, 2048):
+        for part in slices(batches, 512):
             sets = [ngram_hashes(t, width) for t in part["text"].to_pylist()]
             yield pa.RecordBatch.from_pylist(
                 [{"doc_id": d, "set": set_id(s), "n_shingles": len(s)}
@@ -104,7 +104,7 @@ def _shared_starts(docs: DataFrame, ranks, groups: int, width: int, percent: int
 
     def starts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank = ranks.value
-        for part in slices(batches, 2048):
+        for part in slices(batches, 512):
             keys, sets, sizes, depths = [], [], [], []
             for text in part["text"].to_pylist():
                 found = ngram_hashes(text, width)
