@@ -235,7 +235,7 @@ def ngram_components(docs: DataFrame, width: int = NGRAM_WORDS, percent: int = M
     # First each set is compared with one partner only: of one set per key, the one it shares most keys
     # with.  In the first round a key's set is the one in which it comes first, which has the fewest
     # n-grams of its own and so lies in the middle of its copies; later rounds pick others.
-    rows, links, done, step = shared.withColumn("component", F.col("set")), None, None, 0
+    rows, joined, done, step = shared.withColumn("component", F.col("set")), None, None, 0
     while True:
         first = F.struct("depth", "set") if step == 0 else F.xxhash64("set", F.lit(step))
         hubs = rows.groupBy("key").agg(F.min_by(F.struct("set", "size", "depth", "component"), first).alias("hub"))
@@ -244,7 +244,7 @@ def ngram_components(docs: DataFrame, width: int = NGRAM_WORDS, percent: int = M
                 .groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b"))
         tied = save_table(tied, f"{folder}/tied-{step}")
         found = save_table(_verified(tied, with_keys(tied, f"tied-keys-{step}"), percent), f"{folder}/links-{step}")
-        links = found if links is None else links.unionByName(found)
+        links = found if joined is None else found.unionByName(joined.toDF("a", "b"))
         ordered = tied.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         done = ordered if done is None else done.unionByName(ordered)
         joined = connected_components(links, f"{folder}/components-{step}")
@@ -259,7 +259,7 @@ def ngram_components(docs: DataFrame, width: int = NGRAM_WORDS, percent: int = M
              .select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct())
     pairs = save_table(pairs.join(done, ["a", "b"], "left_anti"), f"{folder}/pairs")
     last = save_table(_verified(pairs, with_keys(pairs, "pair-keys"), percent), f"{folder}/last-links")
-    joined = connected_components(links.unionByName(last), f"{folder}/components")
+    joined = connected_components(last.unionByName(joined.toDF("a", "b")), f"{folder}/components")
 
     grouped = members.join(joined.withColumnRenamed("node", "set"), "set", "left").withColumn(
         "component", F.coalesce("component", "set"))
