@@ -171,6 +171,11 @@ def sample_in_stock_items(items: DataFrame, draws: int, seed: int) -> DataFrame:
             .select("draw", "drawn_id", "item_id", "item", "price", "stock"))
 
 
+def usable_quotes(quotes: DataFrame) -> DataFrame:
+    """Quotes that can price a shipment: those with a positive cost."""
+    return quotes.where(F.col("unit_cost") > 0)
+
+
 def price_reorders(reorders: DataFrame, quotes: DataFrame) -> DataFrame:
     """Positive reorders priced at the latest usable quote in force for their name.
 
@@ -178,7 +183,7 @@ def price_reorders(reorders: DataFrame, quotes: DataFrame) -> DataFrame:
     the latest with ``quoted_at <= ts``; quotes at one instant go to the
     largest quote_id.  Reorders without one are left out.
     """
-    usable = (quotes.where(F.col("unit_cost").isNotNull() & (F.col("unit_cost") > 0))
+    usable = (usable_quotes(quotes)
               .select("item", F.col("quoted_at").alias("_t"), F.col("quote_id").alias("_n"),
                       F.col("unit_cost").cast(MONEY).alias("unit_cost"), "quote_id"))
     wanted = (reorders.where(F.col("qty") > 0)

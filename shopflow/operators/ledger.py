@@ -53,7 +53,7 @@ _ARROW_OUT = pa.schema([
 ])
 
 
-def _fitting(values: list, kind: pa.DataType) -> pa.Array:
+def fitting(values: list, kind: pa.DataType) -> pa.Array:
     """An Arrow column of the values, null where one is too large for the type."""
     try:
         return pa.array(values, type=kind)
@@ -135,7 +135,7 @@ def make_fold(tolerance_units: int, threshold: float):
                     rules.shipment(state, seq, ts, name, qty, price, emit)
             columns = list(zip(*out_rows)) if out_rows else [[] for _ in _OUT_NAMES]
             yield pa.RecordBatch.from_arrays(
-                [_fitting(list(c), f.type) for c, f in zip(columns, _ARROW_OUT)], schema=_ARROW_OUT)
+                [fitting(list(c), f.type) for c, f in zip(columns, _ARROW_OUT)], schema=_ARROW_OUT)
 
     return fold
 

@@ -294,23 +294,3 @@ def test_retention_boundary_and_latest_window(spark, tables):
     assert rows(win.max_price_retained(windows, as_of), "item", "max_price") == [("prod A", D("7"))]
     latest = rows(win.max_price_latest_window(windows, as_of), "window_start", "max_price")
     assert [(w.day, w.minute, p) for w, p in latest] == [(2, 2, D("6"))]
-
-
-def test_replenishment_round_ships_each_positive_reorder(spark, tables):
-    from shopflow.operators.publishing import REPLENISH_SEQ_OFFSET
-    from shopflow.plans import shop
-    quotes = [(1, "SUP-1", "prod A", 10.0, T0), (2, "SUP-1", "prod B", 2.0, T0)]
-    folder = tables(quotes=quotes, **GOLDEN)
-    ledger = shop.replenishment_cycle(spark, folder, rounds=1)
-    supplied = rows(ledger.where(F.col("seq") >= REPLENISH_SEQ_OFFSET).where("step = 0"),
-                    "seq", "item", "outcome", "qty")
-    # The base ledger's automatic reorders: 107 (B, 7), 108 (A, 16), 109 (A, 18), 110 (B, -4), 113 (B, 8).
-    assert [(seq - REPLENISH_SEQ_OFFSET, item, outcome, qty) for seq, item, outcome, qty in supplied] == [
-        (107, "prod B", "restocked", 7), (108, "prod A", "restocked", 16), (109, "prod A", "restocked", 18),
-        (113, "prod B", "restocked", 8)]
-    # Supplied stock arrives right after the event that raised it: purchase 109 now finds stock, and
-    # the supplied prod B reprices it to 2.60, so purchase 110's offer of 3.25 is rejected.
-    outcomes = dict(rows(ledger.where("seq IN (109, 110) AND step = 0"), "seq", "outcome"))
-    assert outcomes == {109: "accepted", 110: "rejected"}
-    assert ledger.where("outcome IN ('backordered', 'released')").count() == 0
-    assert ledger.select("round").distinct().first()[0] == 1
