@@ -109,25 +109,36 @@ def catalog_names(items: DataFrame) -> DataFrame:
             .groupBy("item").agg(F.min("item_id").alias("item_id")))
 
 
-def register_items(shipments: DataFrame, items: DataFrame, markup: Decimal | str = MARKUP) -> DataFrame:
+def register_items(shipments: DataFrame, items: DataFrame, markup: Decimal | str = MARKUP,
+                   saved: DataFrame | None = None) -> DataFrame:
     """New names first seen in a shipment, with new ids and opening price and stock.
 
     A name is new when no item row holds exactly that text.  Ids continue
     after the greatest existing id, ranked by the (ts, seq) of each name's
     first shipment, with no gaps.  The ranking is computed in parallel
     (:func:`with_dense_position`).
+
+    `saved` is the result of an earlier run: its names keep their ids, also
+    when a late shipment turns out to be their first, and only names it lacks
+    are numbered, after its greatest id.
     """
-    firsts = (shipments.join(items.select("item").where(F.col("item").isNotNull()).distinct(),
-                             "item", "left_anti")
+    named = items.select("item").where(F.col("item").isNotNull()).distinct()
+    firsts = (shipments.join(named, "item", "left_anti")
               .groupBy("item")
               .agg(F.min(F.struct("ts", "seq", "qty", "unit_cost")).alias("first"))
               .select("item", F.col("first.ts").alias("first_ts"), F.col("first.seq").alias("first_seq"),
                       F.col("first.qty").alias("stock_initial"), F.col("first.unit_cost").alias("unit_cost")))
-    max_id = items.agg(F.coalesce(F.max("item_id"), F.lit(0)).alias("max_id"))
-    ranked = with_dense_position(firsts, ["first_ts", "first_seq"], "rank")
-    return (ranked.crossJoin(F.broadcast(max_id))
-            .select((F.col("max_id") + F.col("rank")).alias("item_id"), "item", "first_seq", "first_ts",
-                    marked_up(F.col("unit_cost"), markup).alias("price"), "stock_initial"))
+    ids = items.select("item_id") if saved is None else items.select("item_id").unionByName(saved.select("item_id"))
+    max_id = ids.agg(F.coalesce(F.max("item_id"), F.lit(0)).alias("max_id"))
+    unseen = firsts if saved is None else firsts.join(saved, "item", "left_anti")
+    ranked = with_dense_position(unseen, ["first_ts", "first_seq"], "rank")
+    columns = ["item", "first_seq", "first_ts", marked_up(F.col("unit_cost"), markup).alias("price"), "stock_initial"]
+    new = ranked.crossJoin(F.broadcast(max_id)).select((F.col("max_id") + F.col("rank")).alias("item_id"), *columns)
+    if saved is None:
+        return new
+    known = firsts.join(saved.select("item", "item_id"), "item").select("item_id", *columns)
+    unshipped = saved.join(named, "item", "left_anti").join(firsts, "item", "left_anti")
+    return new.unionByName(known).unionByName(unshipped)
 
 
 def item_keys(items: DataFrame, registered: DataFrame) -> DataFrame:

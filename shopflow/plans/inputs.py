@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopflow.operators import catalog as cat
 from shopflow.operators import wire
@@ -33,12 +34,19 @@ def owner_reorders(spark, tables_dir, unique: bool = True) -> DataFrame:
     return dedup_by_seq(out) if unique else out
 
 
-def sale_feeds(spark, tables_dir, unique: bool = True) -> DataFrame:
-    """Usable sale feed records, typed; one row per seq unless `unique` is off."""
-    out = wire.decode_sale_feeds(messages(spark, tables_dir, "feeds"))
+def sale_feeds(spark, tables_dir, unique: bool = True, since: Column | None = None) -> DataFrame:
+    """Usable sale feed records, typed; one row per seq unless `unique` is off, and only those after `since` if given."""
+    raw = messages(spark, tables_dir, "feeds")
+    out = wire.decode_sale_feeds(raw if since is None else raw.where(F.col("ts") > since))
     return dedup_by_seq(out) if unique else out
 
 
+def sale_feed(spark, tables_dir, feed: str, *columns: str, since: Column | None = None) -> DataFrame:
+    """One sale feed with the named columns only, so that removing copies moves no others."""
+    rows = sale_feeds(spark, tables_dir, unique=False, since=since).where(F.col("feed") == feed)
+    return dedup_by_seq(rows.select("seq", *columns)).withColumn("feed", F.lit(feed))
+
+
 def items(spark, tables_dir) -> DataFrame:
     """catalog_load rows: the opening item table with money prices."""
     return cat.catalog_load(read_items(spark, table_path(tables_dir, "shop_items")))

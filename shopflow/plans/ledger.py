@@ -12,13 +12,14 @@ from shopflow.operators import reports as rep
 from shopflow.operators import windows as win
 from shopflow.plans import inputs
 from shopflow.plans.outputs import publish, run_folder, save_table
+from shopflow.sources.sinks import read_latest_version, write_versioned
 
 
 def ledger_inputs(spark: SparkSession, tables_dir: str, folder: str | None = None):
     """(items, registered, ledger) for a folder of tables, the last two written to storage.
 
-    The ids given to new item names are saved first (``item_keys``), so a
-    rerun or a later job reads the same ids, then the ledger table is
+    The ids given to new item names are saved first (``item_keys``): a rerun in
+    the same folder keeps them and numbers only new names.  Then the ledger table is
     written once (``ledger``); every report, feed and snapshot derived from
     it reads the stored table instead of folding the events again.
     Purchases and shipments are decoded without a de-duplication shuffle:
@@ -27,7 +28,9 @@ def ledger_inputs(spark: SparkSession, tables_dir: str, folder: str | None = Non
     folder = folder or run_folder(spark, "inventory_ledger")
     items = inputs.items(spark, tables_dir)
     shipments = inputs.shipments(spark, tables_dir, unique=False)
-    registered = save_table(cat.register_items(shipments, items), f"{folder}/item_keys")
+    saved = read_latest_version(spark, f"{folder}/item_keys")
+    write_versioned(cat.register_items(shipments, items, saved=saved), f"{folder}/item_keys")
+    registered = read_latest_version(spark, f"{folder}/item_keys")
     ledger = save_table(
         led.inventory_ledger(inputs.purchases(spark, tables_dir, unique=False), shipments, items, registered),
         f"{folder}/ledger")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopflow.operators import reports as rep
 from shopflow.operators import windows as win
 from shopflow.plans import inputs
 from shopflow.plans.outputs import publish, run_folder, save_table, save_text
+from shopflow.schemas import SALE_AMOUNT_TOPIC, SALE_COUNT_TOPIC, SALE_PRICE_TOPIC
 from shopflow.sources.topics import dedup_by_seq
 
 
@@ -19,17 +21,17 @@ def topic_key_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def total_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report 1: the number of sales in the sale-count feed."""
-    return rep.total_sales(inputs.sale_feeds(spark, tables_dir))
+    return rep.total_sales(inputs.sale_feed(spark, tables_dir, SALE_COUNT_TOPIC))
 
 
 def sales_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report 2: sales per item in the sale-count feed."""
-    return rep.sales_by_item(inputs.sale_feeds(spark, tables_dir))
+    return rep.sales_by_item(inputs.sale_feed(spark, tables_dir, SALE_COUNT_TOPIC, "item"))
 
 
 def max_price_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report 3: the highest unit price each item sold at, from the price feed."""
-    return rep.max_price_by_item(inputs.sale_feeds(spark, tables_dir))
+    return rep.max_price_by_item(inputs.sale_feed(spark, tables_dir, SALE_PRICE_TOPIC, "item", "unit_price"))
 
 
 def avg_reorder_qty(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,28 +46,28 @@ def total_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def total_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sum of the amount feed."""
-    return rep.total_revenue(inputs.sale_feeds(spark, tables_dir))
+    return rep.total_revenue(inputs.sale_feed(spark, tables_dir, SALE_AMOUNT_TOPIC, "amount"))
 
 
 def financial_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report 5 from the amount feed and all shipments."""
-    feeds = inputs.sale_feeds(spark, tables_dir)
-    return rep.financial_summary(rep.feed_rows(feeds, "profit-topic"), inputs.shipments(spark, tables_dir))
+    amounts = inputs.sale_feed(spark, tables_dir, SALE_AMOUNT_TOPIC, "amount")
+    return rep.financial_summary(amounts, inputs.shipments(spark, tables_dir))
 
 
 def sales_by_item_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report 6: sales per item and 2-minute window."""
-    return win.sales_by_item_window(inputs.sale_feeds(spark, tables_dir))
+    return win.sales_by_item_window(inputs.sale_feed(spark, tables_dir, SALE_COUNT_TOPIC, "ts", "item"))
 
 
 def price_counts_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales per item, unit price and 2-minute window."""
-    return win.price_counts_window(inputs.sale_feeds(spark, tables_dir))
+    return win.price_counts_window(inputs.sale_feed(spark, tables_dir, SALE_PRICE_TOPIC, "ts", "item", "unit_price"))
 
 
 def max_price_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report 7: the highest unit price per item and 2-minute window."""
-    return win.max_price_window(inputs.sale_feeds(spark, tables_dir))
+    return win.max_price_window(inputs.sale_feed(spark, tables_dir, SALE_PRICE_TOPIC, "ts", "item", "unit_price"))
 
 
 def item_earnings_window(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,24 +84,44 @@ def window_count_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return updates
 
 
+def _as_of(spark: SparkSession, tables_dir: str) -> Column:
+    """The time of the latest feed record, as a constant that filters can carry into the scan; null if there is none."""
+    latest = inputs.feeds_ts(spark, tables_dir).agg(F.unix_micros(F.max("ts"))).first()[0]
+    return F.timestamp_micros(F.lit(latest).cast("long"))
+
+
+def _retained_from(as_of: Column) -> Column:
+    """Records up to this moment are in no retained window."""
+    return as_of - F.expr(f"INTERVAL {win.RETENTION}") - F.expr(f"INTERVAL {win.WINDOW}")
+
+
 def retained_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report 6 rows of the windows still retained one day back from the latest feed record."""
-    return win.retained_windows(sales_by_item_window(spark, tables_dir), inputs.feeds_ts(spark, tables_dir))
+    as_of = _as_of(spark, tables_dir)
+    sales = inputs.sale_feed(spark, tables_dir, SALE_COUNT_TOPIC, "ts", "item", since=_retained_from(as_of))
+    return win.retained_windows(win.sales_by_item_window(sales), as_of)
 
 
 def max_price_retained(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report 7 merged over the retained windows: one highest price per item."""
-    return win.max_price_retained(max_price_window(spark, tables_dir), inputs.feeds_ts(spark, tables_dir))
+    as_of = _as_of(spark, tables_dir)
+    prices = inputs.sale_feed(spark, tables_dir, SALE_PRICE_TOPIC, "ts", "item", "unit_price", since=_retained_from(as_of))
+    return win.max_price_retained(win.max_price_window(prices), as_of)
 
 
 def item_earnings_retained(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report 8's measures summed over the retained windows, per item."""
-    return win.item_earnings_retained(item_earnings_window(spark, tables_dir), inputs.feeds_ts(spark, tables_dir))
+    as_of = _as_of(spark, tables_dir)
+    feeds = inputs.sale_feeds(spark, tables_dir, since=_retained_from(as_of))
+    return win.item_earnings_retained(win.item_earnings_window(feeds), as_of)
 
 
 def max_price_latest_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report 7 for the window holding the latest feed record only."""
-    return win.max_price_latest_window(max_price_window(spark, tables_dir), inputs.feeds_ts(spark, tables_dir))
+    as_of = _as_of(spark, tables_dir)
+    prices = inputs.sale_feed(spark, tables_dir, SALE_PRICE_TOPIC, "ts", "item", "unit_price",
+                              since=as_of - F.expr(f"INTERVAL {win.WINDOW}"))
+    return win.max_price_latest_window(win.max_price_window(prices), as_of)
 
 
 def top_item(spark: SparkSession, tables_dir: str) -> DataFrame:
