@@ -34,6 +34,8 @@ POPULATION = 6
 GENERATIONS = 30
 # Sequences with at most this share of free room are closed before the last round.
 SLACK = 0.001
+# Pieces are dealt anew only while a round closes sequences with at least this share of them.
+MIN_CLOSED = 0.1
 # Number of length patterns that migrate between islands.
 ELITES = 256
 
@@ -196,23 +198,24 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     folder = job_folder(pieces.sparkSession, "packing")
     places = [StructField(name, LongType()) for name in ("sequence_id", "offset", "room")]
     left = save_table(pieces.withColumn("_row", F.monotonically_increasing_id()), f"{folder}/pieces")
-    patterns, parts, step = [], [], 0
+    patterns, parts, step, n_left = [], [], 0, left.count()
     while True:
-        islands = -(-left.count() // ISLAND_PIECES)
-        last = islands <= 1
-
-        island = F.pmod(F.xxhash64("_row", F.lit(step)), F.lit(max(islands, 1)))
+        islands = max(-(-n_left // ISLAND_PIECES), 1)
+        island = F.pmod(F.xxhash64("_row", F.lit(step)), F.lit(islands))
         placed = save_table(left.withColumn("_island", island).groupBy("_island").applyInArrow(
             _packer(capacity, patterns, step), StructType([*left.schema, *places])), f"{folder}/placed-{step}")
-        closed = F.lit(True) if last else F.col("room") <= int(capacity * SLACK)
-        parts.append(placed.where(closed).select(*pieces.columns, "sequence_id", "offset"))
+        closed = F.col("room") <= int(capacity * SLACK)
+        n_open = 0 if islands == 1 else placed.where(~closed).count()
+        # Some lengths cannot fill a sequence however they are dealt; their packings stand as they are.
+        last = islands == 1 or n_open > (1 - MIN_CLOSED) * n_left
+        parts.append(placed.where(F.lit(True) if last else closed).select(*pieces.columns, "sequence_id", "offset"))
         if last:
             break
         patterns = [r["pattern"] for r in placed.where(closed & (F.col("length") < capacity)).groupBy("sequence_id").agg(
             F.max("room").alias("room"), F.sort_array(F.collect_list("length")).alias("pattern")).groupBy("pattern").agg(
             F.min("room").alias("room"), F.count(F.lit(1)).alias("n")).orderBy("room", F.desc("n"), "pattern").limit(
             ELITES).collect()]
-        left = placed.where(~closed).select(*left.columns)
+        left, n_left = placed.where(~closed).select(*left.columns), n_open
         step += 1
     out = parts[0]
     for part in parts[1:]:

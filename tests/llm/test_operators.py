@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from shopflow.llm import packing
 from shopflow.llm.bpe_lexicon import compile_transducer, decode_documents, encode_documents, find_words
 from shopflow.llm.components import connected_components
 from shopflow.llm.fingerprints import fingerprint, fingerprints_of_edits, likeness
@@ -28,6 +29,7 @@ from shopflow.llm.personal_data import mask_personal_data, personal_data
 from shopflow.llm.quality_model import quality_scores
 from shopflow.llm.quality_rules import quality_rules
 from shopflow.llm.token_counts import PrefixCounter, token_counts
+from shopflow.sources.sinks import save_table
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 BYTE_BPE = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
@@ -181,6 +183,25 @@ def test_packing_keeps_every_token(spark):
     assert len(sequences) <= 1.02 * total / 256 + 1
 
 
+def test_packing_ends_when_no_sequence_can_be_filled(spark, monkeypatch):
+    tables = []
+
+    def save(table, location):
+        tables.append(location)
+        assert len(tables) < 10
+        return save_table(table, location)
+
+    monkeypatch.setattr(packing, "save_table", save)
+    monkeypatch.setattr(packing, "ISLAND_PIECES", 100)
+    pieces = spark.range(500).select("id", F.when(F.col("id") < 400, 1500).otherwise(300).cast("long").alias("length"))
+    placed = packing.place_pieces(pieces).collect()
+    filled = defaultdict(int)
+    for r in placed:
+        filled[r["sequence_id"]] += r["length"]
+    assert sorted(r["id"] for r in placed) == list(range(500))
+    assert max(filled.values()) <= 2048 and len(filled) == 400
+
+
 def test_languages_and_quality_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
