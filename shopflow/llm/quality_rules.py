@@ -18,7 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.token_counts import WORD, byte_letters
@@ -43,6 +43,7 @@ FLOORS = {"chars_per_piece": (0.02, 0.0), "chars_per_token": (0.02, 0.0), "fallb
           "token_entropy": (0.02, 0.0)}
 MAX_DEVIATION = 4.0
 MAX_MEAN_DEVIATION = 2.75
+# Documents that a band is learnt from at least.
 MIN_BAND = 30
 
 
@@ -120,19 +121,33 @@ def measure_documents(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
 
 
 def fertility_bands(measured: DataFrame) -> DataFrame:
-    """Median and spread of each measure per band and size class, over the documents long enough to judge.
+    """Median and spread of each measure for every band and size class, from the documents long enough to judge.
 
-    Documents with equal measures (copies of one text) count once.
+    A size class with fewer than MIN_BAND of them takes in the nearest classes
+    of its band until there are enough.  Where the whole band has too few, its
+    documents are held against the range that the other bands span together, or
+    against their own if no band has enough.  Documents with equal measures
+    (copies of one text) count once.
     """
-    judged = (measured.where((F.col("n_words") >= MIN_WORDS) & F.col("band").isNotNull())
-              .select("band", "size_class", *FLOORS).distinct())
-    out = judged.groupBy("band", "size_class").agg(
-        F.count(F.lit(1)).alias("n"),
+    known = measured.where(F.col("band").isNotNull())
+    judged = known.where(F.col("n_words") >= MIN_WORDS).select("band", "size_class", *FLOORS).distinct()
+    sizes = judged.groupBy("band", "size_class").agg(F.count(F.lit(1)).alias("n_size"))
+    nearer = Window.partitionBy("band", "target").orderBy("distance").rangeBetween(Window.unboundedPreceding, -1)
+    sources = (known.select("band", F.col("size_class").alias("target")).distinct().join(sizes, "band")
+               .withColumn("distance", F.abs(F.col("target") - F.col("size_class")))
+               .withColumn("n_nearer", F.coalesce(F.sum("n_size").over(nearer), F.lit(0)))
+               .where(F.col("n_nearer") < MIN_BAND).select("band", "size_class", "target"))
+    own = judged.join(sources, ["band", "size_class"]).groupBy("band", F.col("target").alias("size_class")).agg(
+        (F.count(F.lit(1)) >= MIN_BAND).alias("enough"),
         *(F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"q_{m}") for m in FLOORS))
+    span = own.groupBy("enough").agg(*(
+        F.array(F.min(F.col(f"q_{m}")[0]), F.avg(F.col(f"q_{m}")[1]), F.max(F.col(f"q_{m}")[2])).alias(f"all_{m}")
+        for m in FLOORS)).orderBy(F.desc("enough")).limit(1).drop("enough")
+    out = known.select("band", "size_class").distinct().join(own, ["band", "size_class"], "left").crossJoin(F.broadcast(span))
     for m, (share, least) in FLOORS.items():
-        q = F.col(f"q_{m}")
+        q = F.when(F.col("enough"), F.col(f"q_{m}")).otherwise(F.col(f"all_{m}"))
         out = out.withColumn(f"mid_{m}", q[1]).withColumn(
-            f"spread_{m}", F.greatest((q[2] - q[0]) / 1.349, q[1] * share, F.lit(least))).drop(f"q_{m}")
+            f"spread_{m}", F.greatest((q[2] - q[0]) / 1.349, q[1] * share, F.lit(least))).drop(f"q_{m}", f"all_{m}")
     return out
 
 
@@ -142,8 +157,8 @@ def quality_rules(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
     `base_failed` marks texts that are short or mostly repeat themselves.  Other
     documents are kept unless a measure leaves its band by more than
     MAX_DEVIATION spreads, or the three that fall together in damaged text lie
-    MAX_MEAN_DEVIATION spreads low on average.  A band learnt from fewer than
-    MIN_BAND documents rejects nothing.
+    MAX_MEAN_DEVIATION spreads low on average.  Rare languages and sizes are
+    judged by what is nearest to them, see `fertility_bands`.
 
     A null text counts as empty, and an empty one fails.  Rows that repeat are
     judged one by one.  Other columns are ignored, and an empty table gives an
@@ -159,7 +174,7 @@ def quality_rules(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
     low = [deviation(m) for m in ("chars_per_piece", "chars_per_token", "token_entropy")]
     outside = (F.greatest(*(F.abs(deviation(m)) for m in ("chars_per_piece", "chars_per_token")),
                           deviation("fallback_share"), -deviation("token_entropy")) > MAX_DEVIATION)
-    unusual = (F.col("n") >= MIN_BAND) & (outside | (sum(low) / len(low) < -MAX_MEAN_DEVIATION))
+    unusual = outside | (sum(low) / len(low) < -MAX_MEAN_DEVIATION)
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
     return (measured.join(bands, ["band", "size_class"], "left")

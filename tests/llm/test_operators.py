@@ -215,6 +215,16 @@ def test_languages_and_quality_on_held_out_documents(spark):
         assert right.first()[0] > least
 
 
+def test_quality_rules_judge_rare_sizes_and_languages(spark):
+    # Damaged texts made up for the test: random letters in place of words.
+    pick = random.Random(3)
+    damaged = " ".join("".join(pick.choices("bcdfghjkqvwxz", k=6)) for _ in range(3000))
+    rows = [(i, prose(i, 200), "en") for i in range(60)]
+    rows += [(60, damaged, "en"), (61, damaged[:2000], "xx"), (62, prose(62, 3000), "en"), (63, prose(63, 200), "yy")]
+    found = quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string"), TOKENIZERS).collect()
+    assert {r["doc_id"] for r in found if not r["kept"]} == {60, 61}
+
+
 def test_pipeline_stages_pass_clean_documents_on(spark):
     texts = [prose(i, 200) for i in range(20)]
     docs = docs_of(spark, [*texts, texts[3], texts[4].replace(" ra", " to", 1), "spam " * 200, None])
