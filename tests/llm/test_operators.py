@@ -139,6 +139,28 @@ def test_near_equal_lines_are_dropped_once(spark):
     assert rows[2]["text"] == texts[2].split("\n")[0]
 
 
+def test_similar_lines_against_all_pairs(spark):
+    pick, lines = random.Random(8), []
+    for base in range(4):
+        words = prose(200 + base, 40).split()
+        for _ in range(60):
+            copy = list(words)
+            for at in pick.sample(range(40), pick.randint(2, 7)):
+                copy[at] = prose(pick.random(), 1)
+            lines.append(" ".join(copy))
+    unspaced = "".join(pick.choices(["ra", "to", "mi", "len", "sor", "ti", "ve", "nu"], k=30))
+    lines += ["a" + unspaced, "b" + unspaced]
+    sets = [{x.lower()[i:i + 8] for i in range(len(x) - 7)} for x in lines]
+    name = list(range(len(lines)))
+    for a in range(len(lines)):
+        for b in range(a):
+            if len(sets[a] & sets[b]) >= 0.75 * len(sets[a] | sets[b]):
+                old, new = max(name[a], name[b]), min(name[a], name[b])
+                name = [new if n == old else n for n in name]
+    found = dedup_lines(docs_of(spark, lines)).where("lines_dropped = 0").collect()
+    assert sorted(r["doc_id"] for r in found) == sorted(set(name))
+
+
 def test_personal_data_spans_and_masks(spark):
     texts = ["é🎉 x.y@mail.example and a@b.c+d@e.f", "call +1 (656) 555-0100 or 4111 1111 1111 1111", "4111 1111 1111 1112",
              "host 10.0.0.1, 300.1.1.1", "IBAN DE89 3704 0044 0532 0130 00 and DE88 3704 0044 0532 0130 00",
