@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm.bpe_lexicon import decode_documents, encode_documents
+from shopflow.llm.fill_in_middle import fill_in_middle, restored_text
 from shopflow.llm.fingerprints import fingerprints_of_edits
 from shopflow.llm.language import identify_language, learn_profiles
 from shopflow.llm.line_dedup import dedup_lines
@@ -17,6 +18,8 @@ from shopflow.llm.personal_data import personal_data
 from shopflow.llm.quality_model import quality_scores
 from shopflow.llm.quality_rules import quality_rules
 from shopflow.llm.token_counts import token_counts
+from shopflow.llm.warc import captures, read_warc, with_original, write_warc
+from shopflow.session import job_folder
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,3 +99,21 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The learnt quality of every document."""
     return quality_scores(_documents(spark, tables_dir))
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is cut for filling in the middle, with digests of the result and of the text restored from it."""
+    return fill_in_middle(_documents(spark, tables_dir)).select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("form"), F.col("output")), 256).alias("restored_sha256"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as it stands in web archives written from the pages: stored in full, or as a revisit of another."""
+    folder = job_folder(spark, "page-archives")
+    files = write_warc(spark.read.parquet(f"{tables_dir}/pages.parquet"), f"{folder}/archives")
+    found = captures(read_warc(files).drop("payload")).select(
+        F.col("metadata.fields")["page-id"].cast("long").alias("page_id"), "main.payload_bytes", "main.payload_digest",
+        F.col("main.type").alias("record_type"))
+    return with_original(found, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
