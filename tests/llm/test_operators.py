@@ -135,7 +135,7 @@ def test_near_equal_lines_are_dropped_once(spark):
     edited = line.replace(line.split()[7], "zz", 1)
     texts = [f"{line}\nshort\n{prose(12, 30)}", f"short\n{edited}", f"{prose(13, 30)}\n{line}", None]
     rows = {r["doc_id"]: r for r in dedup_lines(docs_of(spark, texts)).collect()}
-    assert rows[0]["text"] == texts[0] and rows[1]["text"] == "short" and rows[3]["text"] is None
+    assert rows[0]["text"] == texts[0] and rows[1]["text"] == "" and rows[3]["text"] is None
     assert rows[2]["text"] == texts[2].split("\n")[0]
 
 
