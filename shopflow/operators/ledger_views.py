@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions.asof import asof_latest
+from shopflow.functions.running import with_running
 from shopflow.functions.text import money_text
 from shopflow.schemas import (
     MONEY, MONEY_SUM, REPLY_TOPIC_PREFIX, SALE_AMOUNT_TOPIC, SALE_COUNT_TOPIC, SALE_PRICE_TOPIC,
@@ -266,3 +267,34 @@ def price_change_history(ledger: DataFrame, items: DataFrame) -> DataFrame:
     return (earlier.join(opening, "item_id", "left")
             .select("item_id", "item", "seq", "ts", "outcome", old.alias("old_price"), "new_price")
             .where(F.col("old_price").isNull() | (F.col("old_price") != F.col("new_price"))))
+
+
+def release_fairness(ledger: DataFrame) -> DataFrame:
+    """Per item with a release, the waiting purchases that later, smaller ones overtook, and what that cost.
+
+    A released purchase overtakes each purchase of its item that was backordered before it and that no shipment
+    up to its own released.  So it overtakes one exactly if the latest release among those before it comes after
+    its own, and one is passed exactly if the earliest release among those after it comes before its own: two running
+    values per item stand in for all pairs.
+    """
+    # A shipment's place in time; purchases never released come after every shipment.
+    never = F.struct(F.lit("9999-12-31").cast("timestamp").alias("ts"), F.lit(2**63 - 1).alias("seq"))
+    released = ledger.where("outcome = 'released'").select("order_seq", F.struct("ts", "seq").alias("release"))
+    waiting = (ledger.where("outcome = 'backordered'").select("item_id", "item", "ts", "order_seq", "qty")
+               .join(released, "order_seq", "left").withColumn("by", F.coalesce("release", never)))
+    order = ["ts", "order_seq"]
+    passed = with_running(waiting, "item_id", order, {"latest_before": ("max", "by")})
+    passed = with_running(passed, "item_id", order, {"first_after": ("min", "by")}, backwards=True)
+    is_released = F.col("release").isNotNull()
+    overtakes = is_released & F.coalesce(F.col("latest_before") > F.col("by"), F.lit(False))
+    is_passed = F.coalesce(F.col("first_after") < F.col("by"), F.lit(False))
+    wait = (F.unix_micros("by.ts") - F.unix_micros("first_after.ts")) / 1_000_000
+    return (passed.groupBy("item_id").agg(
+        F.min("item").alias("item"), F.count_if(is_released).alias("releases"),
+        F.count_if(overtakes).alias("overtaking_releases"),
+        F.count_distinct(F.when(overtakes, F.col("by"))).alias("overtaking_restocks"),
+        F.count_if(is_passed).alias("passed_purchases"),
+        F.coalesce(F.sum(F.when(is_passed, F.col("qty"))), F.lit(0)).alias("passed_units"),
+        F.count_if(is_passed & ~is_released).alias("passed_open"),
+        F.coalesce(F.sum(F.when(is_passed & is_released, wait)), F.lit(0.0)).alias("extra_wait_s"))
+        .where("releases > 0"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopflow.operators import catalog as cat
 from shopflow.operators import ledger as led
 from shopflow.operators import ledger_views as views
+from shopflow.operators import profit
 from shopflow.operators import publishing as pub
 from shopflow.operators import reports as rep
 from shopflow.operators import windows as win
@@ -171,3 +172,14 @@ def price_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each list-price change a shipment made, with the old and the new price."""
     items, _, ledger = ledger_inputs(spark, tables_dir)
     return views.price_change_history(ledger, items)
+
+
+def sale_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each sale earned over what its units had cost the shop, oldest units first."""
+    items, _, ledger = ledger_inputs(spark, tables_dir)
+    return profit.sale_profit(ledger, inputs.shipments(spark, tables_dir), items)
+
+
+def release_fairness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item, how often restocks filled later, smaller purchases while older, larger ones kept waiting."""
+    return views.release_fairness(inventory_ledger(spark, tables_dir))
