@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopflow.operators import catalog as cat
 from shopflow.operators import ledger as led
 from shopflow.operators import ledger_views as views
-from shopflow.operators import profit
+from shopflow.operators import merging, profit
 from shopflow.operators import publishing as pub
 from shopflow.operators import reports as rep
 from shopflow.operators import windows as win
@@ -183,3 +183,22 @@ def sale_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def release_fairness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per item, how often restocks filled later, smaller purchases while older, larger ones kept waiting."""
     return views.release_fairness(inventory_ledger(spark, tables_dir))
+
+
+def run_merged_catalog(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    """The item table after all events, with items merged that stand twice under one name spelled differently.
+
+    Writes under `folder` which id was merged into which (`merges`) and the merged table (`items`), each as a new
+    version; returns the merged table.
+    """
+    items, registered, ledger = ledger_inputs(spark, tables_dir, folder)
+    current = save_table(views.items_upsert(items, registered, ledger), f"{folder}/items_unmerged")
+    write_versioned(merging.merge_map(current), f"{folder}/merges")
+    merges = read_latest_version(spark, f"{folder}/merges")
+    write_versioned(merging.merged_items(current, merges), f"{folder}/items")
+    return read_latest_version(spark, f"{folder}/items")
+
+
+def merged_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merged item table, in a new run folder."""
+    return run_merged_catalog(spark, tables_dir, run_folder(spark, "merged_catalog"))
