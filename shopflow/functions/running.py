@@ -19,17 +19,17 @@ _COMBINE = {
 
 
 def with_running(rows: DataFrame, by: str, order: list[str], values: dict[str, tuple[str, str]],
-                 backwards: bool = False) -> DataFrame:
+                 backwards: bool = False, span: Column | None = None) -> DataFrame:
     """Add running values per `by`, taken over the rows before each row in `order` and not the row itself.
 
     `values` maps each new column to (`sum`, `max` or `min`, column).  The first of `order` is a timestamp.
     `backwards` takes the rows after each row instead.  Nulls are skipped; a sum over no rows is 0, a maximum or
-    minimum null.
+    minimum null.  If the first of `order` is no timestamp, `span` gives the span of a row, in the same order.
     """
     def directed(c: str) -> Column:
         return F.desc(c) if backwards else F.asc(c)
 
-    rows = rows.withColumn("_span", F.floor(F.unix_seconds(order[0]) / SPAN_SECONDS))
+    rows = rows.withColumn("_span", F.floor(F.unix_seconds(order[0]) / SPAN_SECONDS) if span is None else span)
     earlier = Window.unboundedPreceding, -1
     within = Window.partitionBy(by, "_span").orderBy(*map(directed, order)).rowsBetween(*earlier)
     across = Window.partitionBy(by).orderBy(directed("_span")).rowsBetween(*earlier)

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from shopflow.operators.catalog import (
     LOW_STOCK_THRESHOLD, MARKUP, PRICE_TOLERANCE, marked_up, shipment_item_lookup,
 )
-from shopflow.operators.ledger_rules import OPENING, PURCHASE, SHIPMENT, ItemState, Rules
+from shopflow.operators.ledger_rules import OPENING, PURCHASE, SHIPMENT, WAITING, ItemState, Rules
 from shopflow.schemas import LEDGER_COLUMNS, MONEY
 
 UNITS = 10_000  # money is folded in integer ten-thousandths
@@ -126,6 +126,9 @@ def make_fold(tolerance_units: int, threshold: float):
                     state.exists, state.name, state.price = True, name, price
                     state.stock, state.stock_initial = stock, stock_initial
                     continue
+                if kind == WAITING:
+                    state.queue.append((seq, ts, qty, customer))
+                    continue
                 if seq == last_seq:
                     continue  # a redelivered copy
                 last_seq = seq

@@ -135,7 +135,7 @@ class WaitQueue:
         return self._live > 0
 
 
-OPENING, PURCHASE, SHIPMENT = 0, 1, 2
+OPENING, PURCHASE, SHIPMENT, WAITING = 0, 1, 2, 3
 
 UNKNOWN, REJECTED, BACKORDERED, ACCEPTED = "unknown", "rejected", "backordered", "accepted"
 CREATED, RESTOCKED, RELEASED = "created", "restocked", "released"

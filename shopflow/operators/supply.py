@@ -30,7 +30,7 @@ from shopflow.operators.ledger_rules import (
 )
 from shopflow.schemas import LEDGER_COLUMNS, MONEY
 
-QUOTE, REORDER = 3, 4
+QUOTE, REORDER = 4, 5
 
 _ROW = ("group_id long, phase int, ts_us long, seq long, kind int, item_id long, item string, qty long, price_u long, "
         "cost_u long, stock long, stock_initial long, customer string")

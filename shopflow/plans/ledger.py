@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopflow.operators import catalog as cat
 from shopflow.operators import ledger as led
 from shopflow.operators import ledger_views as views
-from shopflow.operators import merging, profit
+from shopflow.functions.running import with_running
+from shopflow.operators import merging, profit, stored_ledger, wire
 from shopflow.operators import publishing as pub
 from shopflow.operators import reports as rep
 from shopflow.operators import windows as win
@@ -202,3 +204,35 @@ def run_merged_catalog(spark: SparkSession, tables_dir: str, folder: str) -> Dat
 def merged_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The merged item table, in a new run folder."""
     return run_merged_catalog(spark, tables_dir, run_folder(spark, "merged_catalog"))
+
+
+def late_records(messages: DataFrame, days: int = 1) -> DataFrame:
+    """The `seq` of each record that stands behind one sent more than `days` later in its topic and partition."""
+    records = messages.select("seq", "ts", "topic_offset", F.concat_ws("/", "topic", "topic_partition").alias("channel"))
+    seen = with_running(records, "channel", ["topic_offset"], {"latest": ("max", "ts")},
+                        span=F.floor(F.col("topic_offset") / 100_000))
+    return seen.where(F.col("latest") > F.col("ts") + F.make_dt_interval(F.lit(days))).select("seq").distinct()
+
+
+def run_ledger_corrections(spark: SparkSession, tables_dir: str, folder: str, days: int = 1) -> DataFrame:
+    """Store the ledger of the records that came in time, then bring it up to date with the late ones.
+
+    Writes the quarantine, the stored ledger and the item table before and after (`items`) under `folder`; returns
+    the late purchases and those whose result the late records changed.
+    """
+    raw = inputs.messages(spark, tables_dir, "purchases", "shipments")
+    save_table(wire.malformed_messages(raw).distinct(), f"{folder}/quarantine")
+    late = save_table(late_records(raw, days), f"{folder}/late")
+    items = inputs.items(spark, tables_dir)
+    records = (inputs.purchases(spark, tables_dir, unique=False), inputs.shipments(spark, tables_dir, unique=False))
+    for how in ("left_anti", "left_semi"):
+        stored_ledger.update_ledger(folder, *(r.join(late, "seq", how) for r in records), items)
+        write_versioned(views.items_upsert(items, read_latest_version(spark, f"{folder}/item_keys"),
+                                           stored_ledger.read_ledger(spark, folder)), f"{folder}/items")
+    return stored_ledger.ledger_corrections(
+        stored_ledger.read_ledger(spark, folder, 1), stored_ledger.read_ledger(spark, folder), late)
+
+
+def ledger_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases whose result changes once late records are applied, in a new run folder."""
+    return run_ledger_corrections(spark, tables_dir, run_folder(spark, "ledger_corrections"))
