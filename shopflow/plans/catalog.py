@@ -8,6 +8,7 @@ from shopflow.operators import catalog as cat
 from shopflow.operators import ledger as led
 from shopflow.plans import inputs
 from shopflow.plans.outputs import run_folder, save_table
+from shopflow.sources.sinks import read_latest_version, write_versioned
 
 
 def catalog_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,14 +56,16 @@ def markup_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.markup_prices(inputs.shipments(spark, tables_dir))
 
 
-def register_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+def register_items(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """New item names with their new ids, first shipment, opening price and stock.
 
-    The assignment is saved as a table, so a restarted job reads the ids it
-    already gave instead of numbering the names again.
+    The assignment is saved in `folder` (by default a new one) as a new version.  A later run with the same folder
+    keeps the ids given there and numbers only names that came since.
     """
-    registered = cat.register_items(inputs.shipments(spark, tables_dir, unique=False), inputs.items(spark, tables_dir))
-    return save_table(registered, f"{run_folder(spark, 'register_items')}/item_keys")
+    location = f"{folder or run_folder(spark, 'register_items')}/item_keys"
+    write_versioned(cat.register_items(inputs.shipments(spark, tables_dir, unique=False), inputs.items(spark, tables_dir),
+                                       saved=read_latest_version(spark, location)), location)
+    return read_latest_version(spark, location)
 
 
 def _saved_item_ids(spark: SparkSession, tables_dir: str, items: DataFrame, job: str) -> DataFrame:

@@ -242,7 +242,7 @@ def test_replenishment_streams_ship_each_reorder_once(spark, tables, tmp_path):
     # The topic files are streamed through their folder, so the run writes beside it, not inside.
     out = str(tmp_path) + "-run"
     ledger = shop.run_replenishment_stream(spark, f"{folder}/purchase_msgs.parquet", f"{folder}/shipment_msgs.parquet",
-                                           inputs.quotes(spark, folder), inputs.items(spark, folder), out, cycles=3)
+                                           inputs.quotes(spark, folder), inputs.items(spark, folder), out)
     shipped = spark.read.parquet(f"{out}/supplier/shipped")
     assert shipped.count() == shipped.select("seq").distinct().count() > 0
     # Every positive automatic reorder raised so far, except the last cycle's, was shipped once.
