@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 SLICE_ROWS = 256
 
 # Odd multipliers that mix the hashes of neighbouring words into one hash per window.
-_MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63,
+MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63,
                  0x27D4EB2F165667C5], dtype=np.uint64)
 
 
@@ -39,9 +39,9 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     n = len(hashes) - width + 1
     if n <= 0:
         return np.empty(0, np.uint64)
-    out = hashes[:n] * _MIX[0]
+    out = hashes[:n] * MIX[0]
     for i in range(1, width):
-        out += hashes[i:i + n] * _MIX[i]
+        out += hashes[i:i + n] * MIX[i]
     return out ^ (out >> np.uint64(29))
 
 

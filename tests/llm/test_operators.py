@@ -23,7 +23,7 @@ from shopflow.llm.components import connected_components
 from shopflow.llm.fingerprints import fingerprint, fingerprints_of_edits, likeness
 from shopflow.llm.language import identify_language, learn_profiles
 from shopflow.llm.line_dedup import dedup_lines
-from shopflow.llm.ngram_join import ngram_components
+from shopflow.llm.ngram_join import ngram_components, similar_to_hub
 from shopflow.llm.packing import pack_documents
 from shopflow.llm.personal_data import mask_personal_data, personal_data
 from shopflow.llm.quality_model import quality_scores
@@ -123,6 +123,24 @@ def test_similar_documents_against_all_pairs(spark):
     assert found == {i: (len(sets[i]), name[i]) for i in range(len(texts))}
 
 
+def test_similar_documents_without_an_id_are_linked(spark):
+    text = prose(41, 40)
+    edited = text + " zz"
+    docs = spark.createDataFrame([(5, text), (None, edited), (None, text), (5, text), (None, None)], "doc_id long, text string")
+    found = sorted((r["n_shingles"], r["component_id"]) for r in ngram_components(docs).where("n_shingles > 0").collect())
+    assert found == [(36, 5), (36, 5), (36, 5), (37, 5)]
+
+
+def test_sets_of_a_prefix_tree_are_compared_as_one_by_one():
+    pick = random.Random(3)
+    for _ in range(200):
+        hub = set(pick.sample(range(60), pick.randint(1, 40)))
+        sets = [hub ^ set(pick.sample(range(60), pick.randint(0, 12))) for _ in range(30)]
+        sets = sorted(sorted(s) for s in sets if s)
+        found = similar_to_hub(np.array(sorted(hub), np.uint64), [np.array(s, np.uint64) for s in sets], 75)
+        assert list(found) == [100 * len(hub & set(s)) >= 75 * len(hub | set(s)) for s in sets]
+
+
 def test_components_of_a_long_chain_and_a_star(spark, tmp_path):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (3, 2)]
     found = {r["node"]: r["component"] for r in connected_components(
