@@ -9,7 +9,10 @@ from shopflow.operators import catalog as cat
 from shopflow.operators import ledger as led
 from shopflow.operators import ledger_views as views
 from shopflow.functions.running import with_running
+from shopflow.operators import best_price as pricing
 from shopflow.operators import merging, profit, stored_ledger, wire
+from shopflow.operators import order_book as orders
+from shopflow.operators import quote_savings as savings
 from shopflow.operators import publishing as pub
 from shopflow.operators import reports as rep
 from shopflow.operators import windows as win
@@ -187,6 +190,25 @@ def release_fairness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.release_fairness(inventory_ledger(spark, tables_dir))
 
 
+def order_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reorder, the owner's and the shop's, with the units shipments delivered on it and those still open."""
+    reorders = save_table(all_reorders(spark, tables_dir), f"{run_folder(spark, 'order_book')}/reorders")
+    return orders.order_book(reorders, inputs.shipments(spark, tables_dir))
+
+
+def quote_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each reorder, the owner's and the shop's, would have saved at the lowest quote in force."""
+    folder = run_folder(spark, "quote_savings")
+    known = save_table(savings.quotes_in_force(inputs.quotes(spark, tables_dir)), f"{folder}/quotes")
+    return savings.quote_savings(all_reorders(spark, tables_dir), known)
+
+
+def best_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item, the list price that would accept the most units asked for, next to the one it has."""
+    items, registered, ledger = ledger_inputs(spark, tables_dir)
+    return pricing.best_price(inputs.purchases(spark, tables_dir), views.items_upsert(items, registered, ledger))
+
+
 def run_merged_catalog(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
     """The item table after all events, with items merged that stand twice under one name spelled differently.
 
