@@ -35,12 +35,13 @@ RULES = {
     "symbols": (0.05, None),    # words with characters that prose hardly uses
     "capitals": (0.3, None),    # words in capitals only
     "repeats": (0.2, None),     # words equal to the word before them
-    "alike": (0.7, None),       # words that occurred before, in the first 200
+    "alike": (0.7, None),       # words that occurred before in the same stretch of 200
     "plain": (0.7, 0.9),        # words of letters, with a sentence mark at most
     "marked": (0.01, 0.03),     # words that end in a single full stop or comma
 }
 SYMBOL = re.compile(r"[#*$%&|<>{}\\^~=]|!!")
 PLAIN = re.compile(r"[^\W\d_]+[.,;:!?]?")
+STRETCH_WORDS = 200
 _RUNS = ((re.compile(r"[^\W\d_A-Z]+"), "a"), (re.compile(r"[A-Z]+"), "A"), (re.compile(r"\d+"), "9"))
 
 
@@ -51,16 +52,17 @@ def word_code(word: str) -> bytes:
         shape = run.sub(sign, shape)
     seen = (bool(SYMBOL.search(word)), len(word) > 1 and word.isupper(), bool(PLAIN.fullmatch(word)),
             word[-1] in ".," and word[-2:-1].isalnum())
-    code = xxhash.xxh3_64_intdigest(shape[:32].encode()) % SHAPE_FEATURES
+    code = xxhash.xxh3_64_intdigest(shape.encode()) % SHAPE_FEATURES
     return np.uint16(code | sum(flag << 12 + i for i, flag in enumerate(seen))).tobytes()
 
 
 def features_of(words: list[str], codes: np.ndarray) -> np.ndarray:
     """Share of each word shape in a text, then the measures in the order of RULES."""
     n = max(len(words), 1)
-    start = words[:200]
+    # Longer texts repeat more words, so each stretch of a text is counted by itself.
+    different = sum(len(set(words[i:i + STRETCH_WORDS])) for i in range(0, len(words), STRETCH_WORDS))
     symbols, capitals, plain, marked = ((codes >> 12 + i & 1).sum() / n for i in range(4))
-    measures = [symbols, capitals, sum(map(eq, words, words[1:])) / n, 1 - len(set(start)) / max(len(start), 1), plain, marked]
+    measures = [symbols, capitals, sum(map(eq, words, words[1:])) / n, (len(words) - different) / n, plain, marked]
     return np.r_[np.bincount(codes & 0xFFF, minlength=SHAPE_FEATURES) / n, measures].astype(np.float32)
 
 

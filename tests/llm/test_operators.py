@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shopflow.llm import packing
-from shopflow.llm.bpe_lexicon import compile_transducer, decode_documents, encode_documents, find_words
+from shopflow.llm.bpe_lexicon import compile_transducer, decode_documents, encode_documents, find_words, frequent_words
 from shopflow.llm.components import connected_components
 from shopflow.llm.fingerprints import fingerprint, fingerprints_of_edits, likeness
 from shopflow.llm.language import identify_language, learn_profiles
@@ -26,7 +26,7 @@ from shopflow.llm.line_dedup import dedup_lines
 from shopflow.llm.ngram_join import ngram_components, similar_to_hub
 from shopflow.llm.packing import pack_documents
 from shopflow.llm.personal_data import mask_personal_data, personal_data
-from shopflow.llm.quality_model import quality_scores
+from shopflow.llm.quality_model import RULES, features_of, quality_scores
 from shopflow.llm.quality_rules import quality_rules
 from shopflow.llm.token_counts import PrefixCounter, token_counts
 from shopflow.sources.sinks import save_table
@@ -100,6 +100,11 @@ def test_transducer_finds_its_words_only():
     assert len(lexicon["final"]) < 1 + sum(map(len, words))
 
 
+def test_frequent_words_are_counted_over_all_texts(spark):
+    docs = spark.range(30_000).select(F.concat(F.lit("w"), F.translate("id", "0123456789", "abcdefghij")).alias("text"))
+    assert len(frequent_words(docs, 40_000)) == 30_000
+
+
 def test_similar_documents_against_all_pairs(spark):
     pick, texts = random.Random(5), list(ODD_TEXTS)
     for base in range(12):
@@ -255,6 +260,13 @@ def test_languages_and_quality_on_held_out_documents(spark):
         assert right.first()[0] > least
 
 
+def test_repeated_words_count_wherever_they_stand_in_a_text():
+    fresh, stale = [f"w{i}" for i in range(200)], ["spam"] * 200
+    alike = [features_of(words, np.zeros(400, np.int64))[-len(RULES):][list(RULES).index("alike")]
+             for words in (fresh + stale, stale + fresh)]
+    assert alike == pytest.approx([199 / 400] * 2)
+
+
 def test_quality_rules_judge_rare_sizes_and_languages(spark):
     # Damaged texts made up for the test: random letters in place of words.
     pick = random.Random(3)
