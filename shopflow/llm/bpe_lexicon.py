@@ -1,6 +1,6 @@
 """Byte-level BPE encoding with a compiled lexicon of frequent words, and decoding.
 
-The most frequent words of a sample of the corpus are compiled, with their token ids, into a
+The most frequent words of the corpus are compiled, with their token ids, into a
 minimal acyclic transducer: words share the states of their beginnings and of
 their endings, and each step adds the number of words it passes over, so that a
 complete walk ends on the word's own number, which leads to its ids.  The
@@ -30,7 +30,6 @@ from shopflow.session import job_folder
 from shopflow.sources.sinks import save_table, write_file
 
 LEXICON_WORDS = 200_000
-SAMPLE_DOCUMENTS = 20_000
 MAX_WORD_CHARS = 40
 
 
@@ -56,13 +55,12 @@ def word_frequencies(docs: DataFrame) -> DataFrame:
         F.sum("n").alias("n"))
 
 
-def frequent_words(docs: DataFrame, limit: int, sample_documents: int = SAMPLE_DOCUMENTS) -> list[str]:
-    """At most `limit` of the most frequent words in about `sample_documents` texts, drawn evenly from all.
+def frequent_words(docs: DataFrame, limit: int) -> list[str]:
+    """At most `limit` of the most frequent words, counted over all texts.
 
     Words of more than MAX_WORD_CHARS characters are left out, so what reaches the driver is bounded.
     """
-    share = min(1.0, sample_documents / max(docs.count(), 1))
-    counts = save_table(word_frequencies(docs.sample(share, seed=0)).where(F.length("word") <= MAX_WORD_CHARS),
+    counts = save_table(word_frequencies(docs).where(F.length("word") <= MAX_WORD_CHARS),
                         f"{job_folder(docs.sparkSession, 'word-frequencies')}/words")
     chosen, least = 0, None
     for n, words in counts.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
@@ -163,8 +161,8 @@ def encode_documents(docs: DataFrame, vocabulary: str, lexicon_words: int = LEXI
     """Token ids of each text of `docs` (`doc_id`, `text`), as `doc_id` and `ids`.
 
     `vocabulary` is the path of a byte-level BPE file of the tokenizers library,
-    readable on every machine.  Up to `lexicon_words` words that are frequent in a sample of
-    the texts are looked up and all others merged; which words those are changes no result.
+    readable on every machine.  The `lexicon_words` most frequent words of
+    all texts are looked up and all others merged; which words those are changes no result.
 
     A null text counts as empty and has no ids.  Special strings inside a text
     become their special token.  Rows that repeat are encoded one by one, other
