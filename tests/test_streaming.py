@@ -64,6 +64,26 @@ def test_stream_ledger_resumes_after_a_stop(spark, tmp_path):
     assert [(r[0], r[7]) for r in released] == [(111, 109)]
 
 
+def test_purchases_wait_in_order_of_arrival_across_batches(spark, tmp_path):
+    # Made-up records: the second delivery brings a purchase with an earlier time; the third fills one of the two.
+    live, run = str(_mk(tmp_path / "live")), str(tmp_path / "run")
+    batches = [dict(shipments=[(1, 0, "prod A$5$10")], purchases=[(3, 100, "1$13.0$8$c1")]),
+               dict(purchases=[(2, 50, "1$13.0$8$c2")]), dict(shipments=[(4, 200, "prod A$4$10")])]
+    for n, batch in enumerate(batches):
+        made = write_tables(str(_mk(tmp_path / f"made-{n}")), **batch)
+        for name in ("purchase_msgs", "shipment_msgs"):
+            _mk(f"{live}/{name}")
+            os.rename(f"{made}/{name}.parquet", f"{live}/{name}/part-{n}.parquet")
+        stream_ledger.run_shop_ledger_stream(spark, f"{live}/purchase_msgs", f"{live}/shipment_msgs",
+                                             inputs.items(spark, made), run)
+    released = stream_ledger.read_ledger(spark, run).where("outcome = 'released'")
+    assert rows(released, "seq", "order_seq", "stock_after") == [(4, 3, 1)]
+    # What waits is a row of its own, so no item's queue has to fit into one.
+    state = read_latest_version(spark, f"{run}/state")
+    assert rows(state.where("stock is null"), "item_id", "qty", "customer") == [(1, 8, "c2")]
+    assert rows(state.where("stock is not null"), "item_id", "stock") == [(1, 1)]
+
+
 def _mk(path):
     os.makedirs(path, exist_ok=True)
     return path
