@@ -7,6 +7,11 @@ the ledger once and derives all of these from the stored table.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,16 +49,27 @@ def all_reorders(owner_reorders: DataFrame, automatic: DataFrame) -> DataFrame:
     return owner_reorders.select(*cols).unionByName(automatic.select(*cols))
 
 
+def _last_of_each_item(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of every batch of ledger rows the last row per item."""
+    keys = [(c, "ascending") for c in ("item_id", "ts", "seq", "step")]
+    for batch in batches:
+        order = pc.sort_indices(batch, sort_keys=keys, null_placement="at_start")
+        item = batch["item_id"].dictionary_encode("encode").indices.take(order).to_numpy()
+        yield batch.take(order.filter(pa.array(np.diff(item, append=-1) != 0)))
+
+
 def inventory_snapshot(ledger: DataFrame, as_of=None) -> DataFrame:
     """Each touched item's price and stock after its last known row at or before `as_of`.
 
-    `as_of` is a timestamp literal or column; by default the latest row.  The
-    last row per item is a partial aggregate (max_by), so no per-item sort
-    of the ledger is needed.
+    `as_of` is a timestamp literal or column; by default the latest row.  Spark
+    sorts what it aggregates by a row of several columns, so each batch of the
+    ledger is first cut down to the last row of each of its items.
     """
     rows = ledger.where(F.col("outcome") != "unknown")
     if as_of is not None:
         rows = rows.where(F.col("ts") <= (as_of if not isinstance(as_of, str) else F.lit(as_of).cast("timestamp")))
+    rows = rows.select("item_id", "ts", "seq", "step", "item", "unit_price", "stock_after", "stock_initial")
+    rows = rows.mapInArrow(_last_of_each_item, rows.schema)
     last = F.max_by(F.struct("item", "unit_price", "stock_after", "stock_initial"), _order("ts", "seq", "step"))
     return (rows.groupBy("item_id").agg(last.alias("s"))
             .select("item_id", F.col("s.item").alias("item"), F.col("s.unit_price").alias("price"),

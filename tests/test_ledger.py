@@ -28,3 +28,13 @@ def test_golden_ledger(spark, tables):
         (112, 0, 2, "restocked", D("2.6000"), 8, None, None),
         (113, 0, 2, "accepted", D("2.6000"), 0, 8, 113),
     ]
+
+
+def test_a_batch_of_the_ledger_is_cut_down_to_the_last_row_of_each_item():
+    import pyarrow as pa
+
+    from shopflow.operators.ledger_views import _last_of_each_item
+    made = [(1, 5, 9, 0), (2, 1, 1, 0), (1, 5, 9, 2), (None, 3, 3, 0), (1, 5, 9, 1), (2, 1, 2, 0), (None, 2, 8, 0), (1, 4, 99, 7)]
+    batch = pa.RecordBatch.from_pylist([dict(zip(("item_id", "ts", "seq", "step"), row)) for row in made])
+    left = [tuple(r.values()) for found in _last_of_each_item([batch, batch.slice(0, 0)]) for r in found.to_pylist()]
+    assert sorted(left, key=str) == [(1, 5, 9, 2), (2, 1, 2, 0), (None, 3, 3, 0)]
