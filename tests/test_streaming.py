@@ -101,6 +101,20 @@ def test_retried_topic_batch_appends_nothing_twice(spark, tables, tmp_path):
                                                                                  GOLDEN["purchases"]]
 
 
+def test_topic_records_of_one_large_part_are_sorted_in_several_tasks(spark, tmp_path):
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    records = spark.range(0, 20_000, 1, 1).select(F.col("id").alias("seq"), F.lit("purchases-topic").alias("topic"),
+                                                  F.lit(T0).alias("ts"), F.lit("k").alias("key"), F.lit("v").alias("value"))
+    spark.conf.set(merging, "false")  # or these few rows would be put together again
+    try:
+        append_topic_records(records, str(tmp_path / "topics"), 0)
+    finally:
+        spark.conf.set(merging, before)
+    written = spark.read.parquet(str(tmp_path / "topics"))
+    assert written.count() == 20_000 and len(written.inputFiles()) > 1
+
+
 def test_reply_topics_share_one_folder(spark, tables, tmp_path):
     folder = tables(**GOLDEN)
     replies = views.reply_routing(views.customer_replies(L.inventory_ledger(spark, folder)))
