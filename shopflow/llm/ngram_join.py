@@ -19,6 +19,7 @@ different groups is skipped.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from itertools import groupby, tee
 
 import numpy as np
@@ -44,6 +45,8 @@ MIN_YIELD = 0.05
 MARKS = 4
 # Partners of one hub that are compared with it in one go.
 BRANCH_SETS = 500
+# The last pairs are compared in parts of at most about this many per set, since both whole sets of a pair are shuffled.
+PART_PAIRS = 0.25
 # Start-of-sequence n-grams that one group of the first comparison holds, about 12 MB.
 GROUP_KEYS = 500_000
 
@@ -321,9 +324,11 @@ def ngram_components(docs: DataFrame, width: int = NGRAM_WORDS, percent: int = M
     pairs = (rows.alias("a").join(rows.alias("b"), "key")
              .where("a.set < b.set and a.component != b.component").where(_possible(percent))
              .select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct())
-    last = save_table(verified(save_table(pairs, f"{folder}/pairs")), f"{folder}/last-links")
-    if joined is not None:
-        last = last.unionByName(joined.toDF("a", "b"))
+    pairs = save_table(pairs, f"{folder}/pairs")
+    parts = 1 + int(pairs.count() / (PART_PAIRS * max(1, sets.count())))
+    last = [save_table(verified(pairs.where(f"pmod(xxhash64(a, b), {parts}) = {part}")), f"{folder}/last-links-{part}")
+            for part in range(parts)]
+    last = reduce(DataFrame.unionByName, last if joined is None else [*last, joined.toDF("a", "b")])
     joined = connected_components(last, f"{folder}/components")
 
     grouped = labelled(members, joined)
