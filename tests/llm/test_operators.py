@@ -5,6 +5,7 @@ All texts are made up for the tests, the personal data in them included.
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import os
 import random
@@ -29,6 +30,7 @@ from shopflow.llm.personal_data import mask_personal_data, personal_data
 from shopflow.llm.quality_model import RULES, features_of, quality_scores
 from shopflow.llm.quality_rules import quality_rules
 from shopflow.llm.token_counts import PrefixCounter, token_counts
+from shopflow.session import storage_root
 from shopflow.sources.sinks import save_table
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -162,6 +164,15 @@ def test_near_equal_lines_are_dropped_once(spark):
     assert rows[2]["text"] == texts[2].split("\n")[0]
 
 
+def test_only_lines_like_another_are_stored(spark):
+    line = prose(11, 30)
+    texts = [line, line.replace(line.split()[7], "zz", 1), *(prose(500 + i, 30) for i in range(40))]
+    before = set(glob.glob(f"{storage_root(spark)}/shopflow/line-dedup-*"))
+    assert dedup_lines(docs_of(spark, texts)).where("lines_dropped > 0").count() == 1
+    folder, = set(glob.glob(f"{storage_root(spark)}/shopflow/line-dedup-*")) - before
+    assert {r["line"] for r in spark.read.parquet(f"{folder}/lines").collect()} == set(texts[:2])
+
+
 def test_similar_lines_against_all_pairs(spark):
     pick, lines = random.Random(8), []
     for base in range(4):
