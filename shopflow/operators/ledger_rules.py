@@ -26,9 +26,12 @@ Null comparisons are false, as in SQL.
 from __future__ import annotations
 
 import sys
+from array import array
 from dataclasses import dataclass, field
+from itertools import compress
 
-_NEVER = float("inf")
+_NEVER = 2**64 - 1   # stands in the place of a released purchase's quantity; none is that large
+_NO_TIME = -2**63
 
 
 class WaitQueue:
@@ -42,24 +45,46 @@ class WaitQueue:
     release is found by one descent, so a restock costs O(k log n) for k
     releases.  Released slots are cleared, and the tree is rebuilt on the
     live entries once they are outnumbered, so memory follows the open
-    queue.
+    queue.  Numbers are held in arrays, at a quarter of the memory of one
+    tuple per purchase.
     """
 
     def __init__(self, entries=()):
-        self._rebuild(list(entries))
-
-    def _rebuild(self, live, capacity: int = 1):
-        self._rows = live                        # (order_seq, ts, qty, customer), None once released
-        self._live = len(live)
+        self._seq, self._ts, self._customers, quantities = array("q"), array("q"), [], array("Q")
+        for seq, ts, qty, customer in entries:
+            self._add(seq, ts, customer)
+            quantities.append(qty)
+        self._plant(quantities)
+
+    def _add(self, seq, ts, customer):
+        self._seq.append(seq)
+        self._ts.append(_NO_TIME if ts is None else ts)
+        self._customers.append(customer)
+
+    def _plant(self, quantities, capacity: int = 1):
+        """Build the tree over the quantities, with room for `capacity` of them."""
         cap = 1
-        while cap < max(len(live), capacity):
+        while cap < max(len(quantities), capacity):
             cap *= 2
-        self._cap = cap
-        self._tree = [_NEVER] * (2 * cap)
-        for i, row in enumerate(live):
-            self._tree[cap + i] = row[2]
+        self._cap, self._live = cap, len(quantities)
+        self._tree = tree = array("Q", [_NEVER]) * (2 * cap)
+        tree[cap:cap + len(quantities)] = quantities
         for node in range(cap - 1, 0, -1):
-            self._tree[node] = min(self._tree[2 * node], self._tree[2 * node + 1])
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+
+    def _rebuild(self, capacity: int = 1):
+        """Leave out what was released."""
+        quantities = self._tree[self._cap:self._cap + len(self._seq)]
+        if self._live < len(quantities):
+            keep = [qty != _NEVER for qty in quantities]
+            self._seq, self._ts = array("q", compress(self._seq, keep)), array("q", compress(self._ts, keep))
+            self._customers = list(compress(self._customers, keep))
+            quantities = array("Q", compress(quantities, keep))
+        self._plant(quantities, capacity)
+
+    def _row(self, i):
+        ts = self._ts[i]
+        return self._seq[i], None if ts == _NO_TIME else ts, self._tree[self._cap + i], self._customers[i]
 
     def _set(self, i, qty):
         tree = self._tree
@@ -75,12 +100,12 @@ class WaitQueue:
             node >>= 1
 
     def append(self, row) -> None:
-        if len(self._rows) == self._cap:
-            live = [r for r in self._rows if r is not None]
-            self._rebuild(live, capacity=2 * max(len(live), 1))
-        self._rows.append(row)
+        if len(self._seq) == self._cap:
+            self._rebuild(capacity=2 * max(self._live, 1))
+        seq, ts, qty, customer = row
+        self._add(seq, ts, customer)
         self._live += 1
-        self._set(len(self._rows) - 1, row[2])
+        self._set(len(self._seq) - 1, qty)
 
     def _first_fit(self, start, stock):
         """The first position at or after `start` whose qty fits `stock`, else -1."""
@@ -111,22 +136,23 @@ class WaitQueue:
         the next; a row that did not fit never fits later in the same pass.
         """
         start = 0
-        while self._tree[1] <= stock:
-            i = self._first_fit(start, stock)
+        # However large the stock, released places don't fit it.
+        while self._tree[1] <= min(stock, _NEVER - 1):
+            i = self._first_fit(start, min(stock, _NEVER - 1))
             if i < 0:
                 break
-            row = self._rows[i]
-            self._rows[i] = None
+            row = self._row(i)
+            self._customers[i] = None
             self._live -= 1
             self._set(i, _NEVER)
             stock -= row[2]
             start = i + 1
             yield row
-        if self._live * 2 < len(self._rows):
-            self._rebuild([r for r in self._rows if r is not None])
+        if self._live * 2 < len(self._seq):
+            self._rebuild()
 
     def __iter__(self):
-        return (r for r in self._rows if r is not None)
+        return (self._row(i) for i in range(len(self._seq)) if self._tree[self._cap + i] != _NEVER)
 
     def __len__(self):
         return self._live

@@ -5,6 +5,8 @@ The event sequences are generated for the test.
 
 from __future__ import annotations
 
+import tracemalloc
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -44,6 +46,24 @@ def test_release_order_matches_a_plain_scan(ops):
             assert list(fast) == plain and len(fast) == len(plain)
 
 
+def test_a_waiting_purchase_takes_little_memory():
+    n = 200_000
+    tracemalloc.start()
+    try:
+        queue = WaitQueue()
+        for i in range(n):
+            queue.append((2**56 + i, 2**50 + i, 1 + i % 9, "c"))
+        assert tracemalloc.get_traced_memory()[0] < 80 * n
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_huge_stock_releases_each_purchase_once():
+    queue = WaitQueue([(1, None, 2**63 - 1, "a"), (2, 5, 3, None)])
+    assert list(queue.release_fitting(2**70)) == [(1, None, 2**63 - 1, "a"), (2, 5, 3, None)]
+    assert not queue and list(queue.release_fitting(2**70)) == []
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["purchase", "shipment"]), st.integers(1, 25),
                           st.sampled_from([1300, 1250, 1350, 1500])), max_size=80))
