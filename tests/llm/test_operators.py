@@ -13,6 +13,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,7 +24,7 @@ from shopflow.llm.bpe_lexicon import compile_transducer, decode_documents, encod
 from shopflow.llm.components import connected_components
 from shopflow.llm.fingerprints import fingerprint, fingerprints_of_edits, likeness
 from shopflow.llm.language import identify_language, learn_profiles
-from shopflow.llm.line_dedup import dedup_lines
+from shopflow.llm.line_dedup import _keys_of_bands, dedup_lines
 from shopflow.llm.ngram_join import ngram_components, similar_to_hub
 from shopflow.llm.packing import pack_documents
 from shopflow.llm.personal_data import mask_personal_data, personal_data
@@ -173,6 +174,18 @@ def test_only_lines_like_another_are_stored(spark):
     assert {r["line"] for r in spark.read.parquet(f"{folder}/lines").collect()} == set(texts[:2])
 
 
+def test_only_similar_lines_share_a_band():
+    pick = random.Random(4)
+    words = ["".join(pick.choices(["an", "er", "ing", "th", "re", "on", "st", "le", "ti", "ou", "en", "ed"], k=3)) for _ in range(2000)]
+    lines = [" ".join(pick.choices(words, k=60)) for _ in range(400)]
+    lines.append(lines[0].replace(lines[0].split()[7], "zz", 1))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(401)), pa.array(lines)], ["line_hash", "line"])
+    of_key = {}
+    for row in pa.Table.from_batches(_keys_of_bands([batch])).to_pylist():
+        of_key.setdefault(row["key"], set()).add(row["line_hash"])
+    assert {tuple(sorted(found)) for found in of_key.values() if len(found) > 1} == {(0, 400)}
+
+
 def test_similar_lines_against_all_pairs(spark):
     pick, lines = random.Random(8), []
     for base in range(4):
